@@ -1,0 +1,85 @@
+"""DuckDB SQL stating what the core jobs return, used to test them.
+
+Each constant is one query over the corpus tables registered as views under
+their own names (``ngram_lines`` and so on).  They are written for clarity,
+not speed, and share common table expressions built up step by step.
+"""
+
+# Kept records: field 0 has at least three space tokens; fields and tokens
+# lose trailing empties; a bad count in a kept line makes the cast fail.
+_KEPT = """
+fields AS (
+  SELECT line_id, corpus_id, shard, string_split(rtrim(line, chr(9)), chr(9)) AS f FROM ngram_lines
+), kept AS (
+  SELECT line_id, corpus_id, f[1] AS ngram, f[2] AS unit, CAST(f[3] AS BIGINT) AS occurrences
+  FROM fields
+  WHERE len(string_split(rtrim(f[1], ' '), ' ')) >= 3
+)"""
+
+_FOLDED = _KEPT + """, folded AS (
+  SELECT *, CASE WHEN substr(md5('42|' || unit || '|' || ngram), 1, 1) < '8' THEN 1 ELSE 0 END AS fold
+  FROM kept
+)"""
+
+_COUNTS = _FOLDED + """, counts AS (
+  SELECT ngram,
+         CAST(sum(CASE WHEN fold = 0 THEN occurrences ELSE 0 END) AS BIGINT) AS r0,
+         CAST(sum(CASE WHEN fold = 1 THEN occurrences ELSE 0 END) AS BIGINT) AS r1,
+         CAST(count(*) AS BIGINT) AS n_records
+  FROM folded GROUP BY ngram
+)"""
+
+_BUCKETS = _COUNTS + """, buckets AS (
+  SELECT 0 AS fold, r0 AS r, CAST(count(*) AS BIGINT) AS nr_types, CAST(sum(r1) AS BIGINT) AS tr FROM counts GROUP BY r0
+  UNION ALL
+  SELECT 1 AS fold, r1 AS r, CAST(count(*) AS BIGINT) AS nr_types, CAST(sum(r0) AS BIGINT) AS tr FROM counts GROUP BY r1
+), totals AS (
+  SELECT CAST(sum(n_records) AS BIGINT) AS total_records, CAST(sum(r0 + r1) AS BIGINT) AS total_occurrences FROM counts
+), stats AS (
+  SELECT c.ngram, c.r0, c.r1, b0.nr_types AS nr0_types, b0.r * b0.nr_types AS nr0_mass, b0.tr AS tr01,
+         b1.nr_types AS nr1_types, b1.r * b1.nr_types AS nr1_mass, b1.tr AS tr10
+  FROM counts c
+  JOIN buckets b0 ON b0.fold = 0 AND b0.r = c.r0
+  JOIN buckets b1 ON b1.fold = 1 AND b1.r = c.r1
+)"""
+
+_MODEL = _BUCKETS + """, model AS (
+  SELECT ngram,
+         CASE WHEN CAST(t.total_occurrences AS DOUBLE) * CAST(nr0_types + nr1_types AS DOUBLE) = 0 THEN NULL
+              ELSE CAST(tr01 + tr10 AS DOUBLE) / (CAST(t.total_occurrences AS DOUBLE) * CAST(nr0_types + nr1_types AS DOUBLE))
+         END AS probability,
+         CASE WHEN CAST(t.total_records AS FLOAT) * (CAST(nr0_mass AS FLOAT) + CAST(nr1_mass AS FLOAT)) = 0 THEN NULL
+              ELSE CAST((CAST(tr01 AS FLOAT) + CAST(tr10 AS FLOAT))
+                        / (CAST(t.total_records AS FLOAT) * (CAST(nr0_mass AS FLOAT) + CAST(nr1_mass AS FLOAT))) AS FLOAT)
+         END AS probability_as_coded
+  FROM stats, totals t
+), shaped AS (
+  SELECT ngram, probability, probability_as_coded,
+         string_split(rtrim(ngram, ' '), ' ') AS w
+  FROM model
+)"""
+
+PARSED_RECORDS = "WITH " + _KEPT + "\nSELECT line_id, ngram, unit, occurrences FROM kept"
+
+FOLDED_RECORDS = "WITH " + _FOLDED + "\nSELECT line_id, ngram, unit, occurrences, fold FROM folded"
+
+HALF_COUNTS = "WITH " + _COUNTS + "\nSELECT ngram, r0, r1, n_records FROM counts"
+
+CORPUS_TOTALS = "WITH " + _KEPT + """
+SELECT CAST(count(*) AS BIGINT) AS total_records, CAST(coalesce(sum(occurrences), 0) AS BIGINT) AS total_occurrences FROM kept"""
+
+COUNT_BUCKETS = "WITH " + _BUCKETS + """
+SELECT fold, r, nr_types, r * nr_types AS nr_mass, tr FROM buckets"""
+
+BUCKET_STATISTICS = "WITH " + _BUCKETS + """
+SELECT ngram, r0, r1, nr0_types AS nr0, nr1_types AS nr1, tr01, tr10 FROM stats"""
+
+MODEL_PROBABILITIES = "WITH " + _MODEL + "\nSELECT ngram, probability FROM model"
+
+SORTED_MODEL = "WITH " + _MODEL + """
+SELECT ngram, w[1] || ' ' || w[2] AS context, w[3] AS word, probability
+FROM shaped ORDER BY context, probability DESC NULLS LAST, ngram"""
+
+SORTED_MODEL_AS_CODED = "WITH " + _MODEL + """
+SELECT ngram, w[1] || ' ' || w[2] AS context, w[3] AS word, probability_as_coded AS probability
+FROM shaped ORDER BY context, probability_as_coded DESC NULLS LAST, ngram"""
