@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.operators import counts as C
+from heldout.operators import quality as Q
 from heldout.operators import records as R
 from heldout.operators.model import model_text_lines, sort_model
 from heldout.plans import stages as S
@@ -113,3 +114,293 @@ def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_model_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model with bucket mass for Nr, record count for N and 32-bit float arithmetic."""
     return train_and_write(corpus_records(spark, tables_dir), new_run_dir(spark, "train_model_as_coded"), AS_CODED)
+
+
+# --- validation reports --------------------------------------------------------------
+
+
+def record_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "seq_pairs")
+
+
+def classify_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record of the key/value corpus with outcome keep/drop/error and its reason."""
+    return R.classify_lines(record_pairs(spark, tables_dir), "value", carry=("key", "file"))
+
+
+def shard_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per shard of the text corpus: kept, dropped, fatal, empty and distinct lines, kept occurrences."""
+    return Q.shard_quality(corpus_lines(spark, tables_dir))
+
+
+def duplicate_records_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record files loaded more than once."""
+    return Q.repeated_records(record_pairs(spark, tables_dir))
+
+
+def fold_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the seeded split shares each corpus's records, occurrences and trigrams."""
+    folded = R.assign_folds(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT.seed)
+    return Q.fold_balance(folded)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trains on the key/value corpus, setting fatal lines aside instead of failing.
+
+    Error rows go to ``quarantine`` (file, key, value, reason) in the run
+    folder; the model is trained from the kept rows and written as text.
+    """
+    run = new_run_dir(spark, "quarantine_bad_lines")
+    pairs = record_pairs(spark, tables_dir)
+    classified = R.classify_lines(pairs, "value", carry=("file", "key", "value"))
+    save_table(classified.where(F.col("outcome") == "error").select("file", "key", "value", "reason"), f"{run}/quarantine")
+    records = R.parse_records_lenient(pairs, "value")
+    return train_and_write(records, run)
+
+
+# --- several models at once ----------------------------------------------------------
+
+
+def model_setting_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trigram scored under both bucket sizes and both corpus sizes, from one statistics table."""
+    from heldout.operators.model import probability
+    from heldout.plans.train import train_statistics
+
+    stats = train_statistics(corpus_records(spark, tables_dir), work_dir=new_run_dir(spark, "model_setting_grid"))
+    cols = [F.col("ngram")]
+    for nr in ("types", "mass"):
+        for total, tag in (("occurrences", "occ"), ("records", "rec")):
+            p = probability(F.col("tr01"), F.col("tr10"), F.col(f"total_{total}"), F.col(f"nr0_{nr}"), F.col(f"nr1_{nr}"))
+            cols.append(p.alias(f"p_{nr}_{tag}"))
+    return stats.select(*cols)
+
+
+def compare_settings_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the default and as-coded settings place each trigram in its context's ranking."""
+    from heldout.functions import lines as L
+    from heldout.operators.model import probability
+    from heldout.operators.ranking import rank_in_context
+    from heldout.plans.train import train_statistics
+
+    stats = train_statistics(corpus_records(spark, tables_dir), work_dir=new_run_dir(spark, "compare_settings_rank"))
+    both = stats.select(
+        "ngram",
+        L.context_of(F.col("ngram")).alias("context"),
+        probability(F.col("tr01"), F.col("tr10"), F.col("total_occurrences"), F.col("nr0_types"), F.col("nr1_types")).alias("p_default"),
+        probability(F.col("tr01"), F.col("tr10"), F.col("total_records"), F.col("nr0_mass"), F.col("nr1_mass"), "float").alias("p_coded"),
+    )
+    ranked = rank_in_context(rank_in_context(both, "p_default", name="rank_default"), "p_coded", name="rank_as_coded")
+    return ranked.select(
+        "ngram",
+        "context",
+        F.col("rank_default").cast("int").alias("rank_default"),
+        F.col("rank_as_coded").cast("int").alias("rank_as_coded"),
+        (F.col("rank_default") != F.col("rank_as_coded")).alias("moved"),
+    )
+
+
+def default_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The default model over the whole corpus with context and word, unordered."""
+    from heldout.operators.model import split_context
+
+    return split_context(train(corpus_records(spark, tables_dir), DEFAULT, work_dir=new_run_dir(spark, name)))
+
+
+def top_k_next_words(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    """For every context, its ``k`` most probable next words."""
+    from heldout.operators.ranking import top_k_in_context
+
+    top = top_k_in_context(default_model(spark, tables_dir, "top_k_next_words"), k)
+    return top.select("context", F.col("rank").cast("int").alias("rank"), "word", "ngram", "probability")
+
+
+def context_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per context: rows, distinct words, largest and total probability."""
+    from heldout.operators.ranking import context_summary as summary
+
+    return summary(default_model(spark, tables_dir, "context_summary"))
+
+
+def train_model_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One independent model per corpus, each written to its own folder as sorted text."""
+    run = new_run_dir(spark, "train_model_per_corpus")
+    model = train(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT, keys=("corpus_id",), work_dir=run)
+    ordered = sort_model(model, keys=("corpus_id",))
+    from heldout.operators.model import text_line
+
+    # Sorted by corpus first, so each task's rows of a corpus are already in
+    # order and the per-corpus folders need no further sort.
+    (
+        ordered.select("corpus_id", text_line(F.col("context"), F.col("word"), F.col("probability")).alias("value"))
+        .write.mode("errorifexists")
+        .partitionBy("corpus_id")
+        .text(f"{run}/text")
+    )
+    return ordered.select("corpus_id", "ngram", "context", "word", "probability")
+
+
+def train_model_by_century(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One independent model per corpus and century of the records' years."""
+    records = corpus_records(spark, tables_dir, ("corpus_id",))
+    dated = records.where(F.col("unit").rlike(r"\A[0-9]{1,4}\z")).withColumn(
+        "century", (F.floor(F.col("unit").cast("int") / 100) * 100).cast("int")
+    )
+    model = train(dated, DEFAULT, keys=("corpus_id", "century"), work_dir=new_run_dir(spark, "train_model_by_century"))
+    return model.select("corpus_id", "century", "ngram", "probability")
+
+
+def model_seed_sweep(spark: SparkSession, tables_dir: str, seeds: tuple[int, ...] = tuple(range(1, 9))) -> DataFrame:
+    """Spread of each trigram's default probability over several seeds of the split."""
+    from heldout.functions.folds import fold_of
+    from heldout.operators.model import deleted_estimate
+    from heldout.plans.variants import variant_statistics
+
+    variants = {f"s{s}": (fold_of(s, F.col("unit"), F.col("ngram")), F.lit(True)) for s in seeds}
+    stats = variant_statistics(corpus_records(spark, tables_dir), variants, work_dir=new_run_dir(spark, "model_seed_sweep"))
+    p = deleted_estimate(stats, keys=("variant",))
+    return p.groupBy("ngram").agg(
+        F.min("probability").alias("p_min"),
+        F.max("probability").alias("p_max"),
+        F.avg("probability").alias("p_mean"),
+        F.sum(F.when(F.col("probability").isNull(), 1).otherwise(0)).cast("int").alias("n_null"),
+    )
+
+
+def train_model_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The model with each record sent to a random half, unseeded; runs differ.
+
+    The counts are saved right after the draw, so the returned halves,
+    buckets and probabilities all come from the same draw.
+    """
+    from heldout.operators.model import deleted_estimate
+    from heldout.plans.train import statistics_from_counts
+
+    run = new_run_dir(spark, "train_model_random_split")
+    folded = R.random_folds(corpus_records(spark, tables_dir))
+    counts = folded.groupBy("ngram").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.sum(F.col("fold").cast("long")).alias("records_half1"),
+        F.sum(F.when(F.col("fold") == 0, F.col("occurrences")).otherwise(F.lit(0).cast("long"))).alias("r0"),
+        F.sum(F.when(F.col("fold") == 1, F.col("occurrences")).otherwise(F.lit(0).cast("long"))).alias("r1"),
+    )
+    counts = save_table(counts, f"{run}/counts")
+    stats = statistics_from_counts(counts, run)
+    model = deleted_estimate(stats)
+    return stats.select("ngram", "n_records", "records_half1", "r0", "r1").join(model, "ngram")
+
+
+# --- approximate summaries -----------------------------------------------------------
+
+
+def approx_distinct_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct trigrams per corpus, estimated with HyperLogLog++."""
+    from heldout.operators.sketches import distinct_trigrams
+
+    return distinct_trigrams(corpus_records(spark, tables_dir, ("corpus_id",)))
+
+
+def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quantiles of the per-half trigram counts."""
+    from heldout.operators.sketches import count_quantiles
+
+    run = new_run_dir(spark, "approx_count_quantiles")
+    counts = save_table(train_counts(corpus_records(spark, tables_dir)), f"{run}/counts")
+    return count_quantiles(counts)
+
+
+def approx_top_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred contexts with the most occurrences."""
+    from heldout.operators.sketches import top_contexts
+
+    return top_contexts(train_counts(corpus_records(spark, tables_dir)))
+
+
+# --- the feed ------------------------------------------------------------------------
+
+
+def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "line_feed")
+
+
+def upsert_counts_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves the corpus counts, merges the feed into them and returns the merged table."""
+    from heldout.plans.feed import CountsTable
+
+    table = CountsTable(spark, new_run_dir(spark, "upsert_counts_from_feed") + "/counts")
+    table.create(train_counts(corpus_records(spark, tables_dir)))
+    table.merge(feed_lines(spark, tables_dir))
+    return table.counts()
+
+
+def corpus_and_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept records of the corpus (``_src`` 0) and of one delivery per feed message (``_src`` 1)."""
+    from heldout.plans.feed import feed_records, one_delivery
+
+    base = corpus_records(spark, tables_dir).withColumn("_src", F.lit(0))
+    fed = feed_records(one_delivery(feed_lines(spark, tables_dir))).withColumn("_src", F.lit(1))
+    return base.unionByName(fed)
+
+
+def union_corpus_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default model retrained on the corpus together with every delivered feed line."""
+    records = corpus_and_feed_records(spark, tables_dir).drop("_src")
+    return train_and_write(records, new_run_dir(spark, "union_corpus_model"))
+
+
+def model_change_after_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trigram's probability before and after the feed is merged, from one pass over both."""
+    from heldout.functions.folds import fold_of
+    from heldout.operators.model import deleted_estimate
+    from heldout.plans.variants import variant_statistics
+
+    records = corpus_and_feed_records(spark, tables_dir)
+    fold = fold_of(DEFAULT.seed, F.col("unit"), F.col("ngram"))
+    variants = {"before": (fold, F.col("_src") == 0), "after": (fold, F.lit(True))}
+    stats = variant_statistics(records, variants, work_dir=new_run_dir(spark, "model_change_after_feed"))
+    p = deleted_estimate(stats, keys=("variant",))
+    both = p.groupBy("ngram").agg(
+        F.max(F.when(F.col("variant") == "before", F.col("probability"))).alias("p_before"),
+        F.max(F.when(F.col("variant") == "after", F.col("probability"))).alias("p_after"),
+    )
+    return both.withColumn("change", F.col("p_after") - F.col("p_before"))
+
+
+# --- answering requests --------------------------------------------------------------
+
+
+def lookup_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each request, the ``top_k`` most probable next words of its corpus's model and context."""
+    from heldout.operators.model import split_context
+    from heldout.operators.ranking import top_k_in_context
+    from heldout.plans.train import BROADCAST_MAX_ROWS, small_enough_to_broadcast
+
+    run = new_run_dir(spark, "lookup_contexts")
+    model = split_context(train(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT, ("corpus_id",), run))
+    requests = read_table(spark, tables_dir, "context_queries")
+    return answer_requests(model, requests, run)
+
+
+def answer_requests(model: DataFrame, requests: DataFrame, run_dir: str) -> DataFrame:
+    """Ranked next words for each (query_id, corpus_id, context, top_k) request.
+
+    Only requested contexts are ranked, each to the largest ``top_k`` asked;
+    the ranked table is then joined back to the requests, broadcast when its
+    counted size allows.
+    """
+    from heldout.operators.ranking import top_k_in_context
+    from heldout.plans.train import BROADCAST_MAX_ROWS, small_enough_to_broadcast
+
+    keys = ["corpus_id", "context"]
+    valid = requests.where(F.col("context").isNotNull() & (F.col("top_k") > 0)).select("query_id", *keys, "top_k")
+    wanted = save_table(valid.groupBy(*keys).agg(F.max("top_k").alias("kmax")), f"{run_dir}/requested")
+    kmax = wanted.agg(F.max("kmax")).first()[0]
+    if kmax is None:
+        return valid.select(
+            "query_id", F.lit(0).alias("rank"), F.lit("").alias("word"), F.lit("").alias("ngram"), F.lit(0.0).alias("probability")
+        ).limit(0)
+    wanted_side = F.broadcast(wanted) if small_enough_to_broadcast(wanted) else wanted
+    candidates = model.join(wanted_side, keys, "left_semi")
+    top = save_table(top_k_in_context(candidates, int(kmax), keys=keys), f"{run_dir}/ranked")
+    top_side = F.broadcast(top) if small_enough_to_broadcast(top, BROADCAST_MAX_ROWS) else top
+    answers = valid.join(top_side, keys).where(F.col("rank") <= F.col("top_k"))
+    return answers.select("query_id", F.col("rank").cast("int").alias("rank"), "word", "ngram", "probability")
