@@ -404,3 +404,22 @@ def answer_requests(model: DataFrame, requests: DataFrame, run_dir: str) -> Data
     top_side = F.broadcast(top) if small_enough_to_broadcast(top, BROADCAST_MAX_ROWS) else top
     answers = valid.join(top_side, keys).where(F.col("rank") <= F.col("top_k"))
     return answers.select("query_id", F.col("rank").cast("int").alias("rank"), "word", "ngram", "probability")
+
+
+# --- staged runs ---------------------------------------------------------------------
+
+
+def resume_after_stop(spark: SparkSession, tables_dir: str, run_dir: str | None = None, stop_after: str | None = None) -> DataFrame | None:
+    """Trains in four saved stages; run again with the same ``run_dir`` to resume.
+
+    Completed stages are read back instead of recomputed, a partly written
+    stage is redone, and the sorted text is written once.  Returns the
+    sorted model, or None when ``stop_after`` ended the run before the model.
+    """
+    run_dir = run_dir or new_run_dir(spark, "resume_after_stop")
+    run = S.run_stages(corpus_lines(spark, tables_dir).select("line"), run_dir, DEFAULT, stop_after=stop_after)
+    if run.failed:
+        raise RuntimeError(f"stage {run.failed} failed: {run.error}")
+    if run.model is None:
+        return None
+    return sort_model(run.model)

@@ -167,3 +167,21 @@ def _run_stage(stage, lines, line_col, outputs, out, settings: TrainSettings) ->
         )
     else:
         sort_results(outputs["model"], out)
+
+
+def empty_sorted_model(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], "ngram string, context string, word string, probability double")
+
+
+def cluster_run(spark: SparkSession, sequence_path: str, run_dir: str, settings: TrainSettings = DEFAULT) -> tuple[StageRun, DataFrame]:
+    """Runs the four stages over a SequenceFile corpus, stopping at the first failure.
+
+    Returns the run's outcome and the sorted model; after a failed stage no
+    later stage starts and the model is empty.
+    """
+    from heldout.sources.sequence import read_sequence_lines
+
+    run = run_stages(read_sequence_lines(spark, sequence_path), run_dir, settings, line_col="value")
+    if not run.succeeded or run.model is None:
+        return run, empty_sorted_model(spark)
+    return run, sort_model(run.model)
