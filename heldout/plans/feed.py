@@ -29,10 +29,11 @@ def feed_records(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return parse_records(feed, "line", carry)
 
 
-def add_counts(base: DataFrame, delta: DataFrame) -> DataFrame:
-    """Row-wise sum of two counts tables; n-grams in either appear once."""
-    both = base.select(*COUNT_COLUMNS).unionByName(delta.select(*COUNT_COLUMNS))
-    return both.groupBy("ngram").agg(
+def add_counts(base: DataFrame, delta: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Row-wise sum of two counts tables; n-grams in either appear once per group."""
+    cols = (*keys, *COUNT_COLUMNS)
+    both = base.select(*cols).unionByName(delta.select(*cols))
+    return both.groupBy(*keys, "ngram").agg(
         F.sum("r0").alias("r0"), F.sum("r1").alias("r1"), F.sum("n_records").alias("n_records")
     )
 
@@ -40,10 +41,11 @@ def add_counts(base: DataFrame, delta: DataFrame) -> DataFrame:
 class CountsTable:
     """A per-trigram counts table that feed messages are merged into."""
 
-    def __init__(self, spark: SparkSession, root: str, seed: int = 42):
+    def __init__(self, spark: SparkSession, root: str, seed: int = 42, keys: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed
+        self.keys = tuple(keys)
 
     def _versions(self) -> list[str]:
         names = [n for n in files.list_children(self.spark, self.root) if n.startswith("v-")]
@@ -77,7 +79,7 @@ class CountsTable:
         """Writes the base counts as the first version."""
         if self.current() is not None:
             raise RuntimeError(f"a counts table already exists at {self.root}")
-        return self._commit(counts.select(*COUNT_COLUMNS), self.spark.createDataFrame([], "feed_id long"))
+        return self._commit(counts.select(*self.keys, *COUNT_COLUMNS), self.spark.createDataFrame([], "feed_id long"))
 
     def merge(self, feed: DataFrame) -> bool:
         """Adds the records of messages not applied before; returns False when there were none."""
@@ -86,6 +88,6 @@ class CountsTable:
         fresh_ids = fresh.select("feed_id")
         if fresh_ids.isEmpty():
             return False
-        delta = fold_counts(assign_folds(feed_records(fresh), self.seed))
-        self._commit(add_counts(self.counts(), delta), applied.unionByName(fresh_ids))
+        delta = fold_counts(assign_folds(feed_records(fresh, self.keys), self.seed), self.keys)
+        self._commit(add_counts(self.counts(), delta, self.keys), applied.unionByName(fresh_ids))
         return True
