@@ -17,12 +17,12 @@ from heldout.operators import records as R
 from heldout.operators.model import model_text_lines, sort_model
 from heldout.plans import stages as S
 from heldout.plans.train import AS_CODED, DEFAULT, TrainSettings, train_model as train
-from heldout.sources.tables import new_run_dir, read_table, save_table
+from heldout.sources.tables import new_run_dir, read_table, save_table, spread_scan
 from heldout.sources.text import write_text_lines
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "ngram_lines")
+    return spread_scan(read_table(spark, tables_dir, "ngram_lines"))
 
 
 def corpus_records(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -120,7 +120,7 @@ def train_model_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "seq_pairs")
+    return spread_scan(read_table(spark, tables_dir, "seq_pairs"))
 
 
 def classify_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
