@@ -179,7 +179,7 @@ def compare_settings_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the default and as-coded settings place each trigram in its context's ranking."""
     from heldout.functions import lines as L
     from heldout.operators.model import probability
-    from heldout.operators.ranking import rank_in_context
+    from heldout.operators.sorted_rank import row_number_in_group
     from heldout.plans.train import train_statistics
 
     stats = train_statistics(corpus_records(spark, tables_dir), work_dir=new_run_dir(spark, "compare_settings_rank"))
@@ -189,7 +189,10 @@ def compare_settings_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
         probability(F.col("tr01"), F.col("tr10"), F.col("total_occurrences"), F.col("nr0_types"), F.col("nr1_types")).alias("p_default"),
         probability(F.col("tr01"), F.col("tr10"), F.col("total_records"), F.col("nr0_mass"), F.col("nr1_mass"), "float").alias("p_coded"),
     )
-    ranked = rank_in_context(rank_in_context(both, "p_default", name="rank_default"), "p_coded", name="rank_as_coded")
+    # Ranks come from a global sort rather than a window per context, so a
+    # context with a large share of all trigrams is split across tasks.
+    by_default = row_number_in_group(both, "context", [F.col("p_default").desc_nulls_last(), F.col("ngram")], "rank_default")
+    ranked = row_number_in_group(by_default, "context", [F.col("p_coded").desc_nulls_last(), F.col("ngram")], "rank_as_coded")
     return ranked.select(
         "ngram",
         "context",
