@@ -20,8 +20,10 @@ COUNT_COLUMNS = ("ngram", "r0", "r1", "n_records")
 
 
 def one_delivery(feed: DataFrame) -> DataFrame:
-    """One row per message id; a redelivered message carries the same content."""
-    return feed.dropDuplicates(["feed_id"])
+    """The earliest delivery (by ``received_at``) of every message id."""
+    cols = [c for c in feed.columns if c != "feed_id"]
+    first = F.min_by(F.struct(*cols), F.col("received_at")).alias("d")
+    return feed.groupBy("feed_id").agg(first).select("feed_id", *(F.col(f"d.{c}").alias(c) for c in cols))
 
 
 def feed_records(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

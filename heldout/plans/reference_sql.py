@@ -106,7 +106,7 @@ def _reason(f: str = "f") -> str:
 _CORPUS = kept_records()
 _FEED_RECORDS = """
 feed_once AS (
-  SELECT feed_id, any_value(line) AS line FROM line_feed GROUP BY feed_id
+  SELECT feed_id, arg_min(line, received_at) AS line FROM line_feed GROUP BY feed_id
 ), feed_fields AS (
   SELECT string_split(rtrim(line, chr(9)), chr(9)) AS f FROM feed_once
 ), both_sources AS (

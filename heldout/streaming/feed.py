@@ -4,9 +4,11 @@ Every job reads the feed with Structured Streaming, keeps its progress in a
 checkpoint folder and can be stopped and started again without losing or
 double-counting a message:
 
+* ``stream_first_deliveries``: the earliest delivery of every message,
+  written once (streaming state remembers every message id, however late a
+  redelivery comes); the jobs below read this deduplicated stream.
 * ``stream_fold_counts``: per-trigram half counts, each message counted at
-  its first delivery (Spark's streaming deduplication state remembers every
-  message id, however late a redelivery comes).
+  its first delivery.
 * ``stream_late_rows``: messages without an event time or whose first
   delivery came too late, set aside for review.
 * ``stream_hourly_records``: kept records per corpus and hour of counting,
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,22 +38,65 @@ from heldout.sources import files
 from heldout.sources.tables import save_table
 from heldout.sources.text import write_text_lines
 from heldout.streaming.changes import append_changes, latest, run_available
+from heldout.streaming.sources import FEED_SCHEMA
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 COUNT_VALUES = ("r0", "r1", "n_records")
 
 
+# --- first deliveries ----------------------------------------------------------------
+
+
+def _keep_first(key, batches, state):
+    """Emits the earliest delivery of a message id never seen before."""
+    if state.exists:
+        return
+    pdf = pd.concat(list(batches), ignore_index=True)
+    state.update((True,))
+    yield pdf.sort_values("received_at", kind="stable").head(1)
+
+
+def stream_first_deliveries(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+    """Writes the earliest delivery of every message once, to ``out_dir/first``.
+
+    The state keeps one flag per message id, so a redelivery is dropped
+    however late it comes; within a micro-batch the earliest delivery wins.
+    The file sink commits each batch once, so downstream streams read every
+    message exactly once (:func:`read_first_deliveries`).
+    """
+    firsts = feed.groupBy("feed_id").applyInPandasWithState(
+        _keep_first,
+        outputStructType=FEED_SCHEMA,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    writer = (
+        firsts.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out_dir}/first")
+        .option("checkpointLocation", checkpoint_dir)
+    )
+    run_available(writer)
+
+
+def read_first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The first-delivery table as a stream, in the order its batches were written."""
+    return spark.readStream.schema(FEED_SCHEMA).parquet(f"{out_dir}/first")
+
+
 # --- half counts ---------------------------------------------------------------------
 
 
-def stream_fold_counts(feed: DataFrame, out_dir: str, checkpoint_dir: str, seed: int = DEFAULT_SEED) -> None:
-    """Keeps per-trigram half counts current while the feed is read, until caught up.
+def stream_fold_counts(firsts: DataFrame, out_dir: str, checkpoint_dir: str, seed: int = DEFAULT_SEED) -> None:
+    """Keeps per-trigram half counts current while first deliveries arrive, until caught up.
 
-    A message counts once, at its first delivery; later deliveries are
-    dropped by the deduplication state.  The counts live in the aggregation
-    state; each batch appends the counts it changed to ``out_dir/changes``.
+    ``firsts`` is the stream of :func:`read_first_deliveries`, so each
+    message counts once, at its first delivery.  The counts live in the
+    aggregation state; each batch appends the counts it changed to
+    ``out_dir/changes``.
     """
-    first = feed.dropDuplicates(["feed_id"])
-    counts = fold_counts(assign_folds(parse_records(first, "line"), seed))
+    counts = fold_counts(assign_folds(parse_records(firsts, "line"), seed))
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(append_changes(f"{out_dir}/changes"))
@@ -72,24 +118,22 @@ def late_reason(emitted_at, received_at, max_delay_hours: int):
     return F.when(emitted_at.isNull(), F.lit("no_event_time")).when(received_at > limit, F.lit("late"))
 
 
-def stream_late_rows(feed: DataFrame, out_dir: str, checkpoint_dir: str, max_delay_hours: int = 6) -> None:
+def stream_late_rows(firsts: DataFrame, out_dir: str, checkpoint_dir: str, max_delay_hours: int = 6) -> None:
     """Writes messages with no event time, or whose first delivery came too late, to a side table.
 
-    The first delivery of each message is tracked in streaming state (the
-    earliest ``received_at`` per id); a redelivery never changes it.
+    ``firsts`` is the first-delivery stream, so no state is needed here; the
+    file sink writes each message once.
     """
-    firsts = feed.groupBy("feed_id").agg(
-        F.min_by("corpus_id", "received_at").alias("corpus_id"),
-        F.min_by("emitted_at", "received_at").alias("emitted_at"),
-        F.min("received_at").alias("first_received_at"),
+    reason = late_reason(F.col("emitted_at"), F.col("received_at"), max_delay_hours)
+    late = firsts.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "feed_id", "corpus_id", "emitted_at", F.col("received_at").alias("first_received_at"), "reason"
+    )
+    writer = (
+        late.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out_dir}/late")
+        .option("checkpointLocation", checkpoint_dir)
     )
-    side = append_changes(f"{out_dir}/late")
-
-    def write_late(batch: DataFrame, batch_id: int) -> None:
-        reason = late_reason(F.col("emitted_at"), F.col("first_received_at"), max_delay_hours)
-        side(batch.withColumn("reason", reason).where(F.col("reason").isNotNull()), batch_id)
-
-    writer = firsts.writeStream.outputMode("update").foreachBatch(write_late).option("checkpointLocation", checkpoint_dir)
     run_available(writer)
 
 
@@ -98,7 +142,7 @@ def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/late"
     if not files.exists(spark, path):
         return spark.createDataFrame([], "feed_id long, corpus_id long, emitted_at timestamp, first_received_at timestamp, reason string")
-    return latest(spark, path, ("feed_id",), ("corpus_id", "emitted_at", "first_received_at", "reason"))
+    return spark.read.parquet(path)
 
 
 # --- hourly records ------------------------------------------------------------------
@@ -117,17 +161,18 @@ def _on_time(feed: DataFrame, max_delay_hours: int) -> DataFrame:
     return feed.where(late_reason(F.col("emitted_at"), F.col("received_at"), max_delay_hours).isNull())
 
 
-def stream_hourly_records(feed: DataFrame, out_dir: str, checkpoint_dir: str, max_delay_hours: int = 6):
+def stream_hourly_records(firsts: DataFrame, out_dir: str, checkpoint_dir: str, max_delay_hours: int = 6):
     """Counts kept records per corpus and hour of ``emitted_at``, writing each hour once.
 
-    Only deliveries at most ``max_delay_hours`` after their event time count.
+    ``firsts`` is the first-delivery stream; a message counts only when its
+    first delivery came at most ``max_delay_hours`` after its event time.
     The watermark trails the latest event time by the same delay, so an
     on-time message is never dropped, and an hour is written (append mode)
     once the watermark has passed its end.  Returns the finished query; its
     last progress holds the watermark for :func:`close_hourly_records`.
     """
-    on_time = _on_time(feed, max_delay_hours).withWatermark("emitted_at", f"{max_delay_hours} hours")
-    hourly = _hourly(on_time.dropDuplicatesWithinWatermark(["feed_id"]))
+    on_time = _on_time(firsts, max_delay_hours).withWatermark("emitted_at", f"{max_delay_hours} hours")
+    hourly = _hourly(on_time)
     writer = (
         hourly.writeStream.outputMode("append")
         .format("parquet")
@@ -137,17 +182,17 @@ def stream_hourly_records(feed: DataFrame, out_dir: str, checkpoint_dir: str, ma
     return run_available(writer)
 
 
-def close_hourly_records(feed: DataFrame, out_dir: str, watermark: str | None, max_delay_hours: int = 6) -> None:
+def close_hourly_records(firsts: DataFrame, out_dir: str, watermark: str | None, max_delay_hours: int = 6) -> None:
     """Writes the hours still open when a bounded feed has ended.
 
-    ``feed`` is the whole feed read as a batch and ``watermark`` the stream's
-    last watermark: only hours ending after it are computed (a filter on
-    ``emitted_at`` that reaches the file scan), and only those not already
-    written are appended, so closing twice changes nothing.
+    ``firsts`` is the first-delivery table read as a batch and ``watermark``
+    the stream's last watermark: only hours ending after it are computed (a
+    filter on ``emitted_at`` that reaches the file scan), and only those not
+    already written are appended, so closing twice changes nothing.
     """
-    spark = feed.sparkSession
+    spark = firsts.sparkSession
     start = F.to_timestamp(F.lit(watermark or "1970-01-01T00:00:00.000Z")) - F.expr("INTERVAL 1 HOUR")
-    tail = _on_time(feed.where(F.col("emitted_at") > start), max_delay_hours).dropDuplicates(["feed_id"])
+    tail = _on_time(firsts.where(F.col("emitted_at") > start), max_delay_hours)
     open_hours = _hourly(tail).where(F.col("hour") > start)
     written = hourly_records(spark, out_dir)
     missing = open_hours.join(written.select("corpus_id", "hour"), ["corpus_id", "hour"], "left_anti")
