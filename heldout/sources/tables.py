@@ -19,10 +19,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session settings."""
+    """The cluster's shared checkpoint folder, from the session settings.
+
+    On a cluster ``spark.checkpoint.dir`` must name a folder every executor
+    can reach.  Only in local mode, where every executor runs on this
+    machine, is a fresh local folder set when the session names none.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="heldout-local-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return path.rstrip("/")
