@@ -62,10 +62,10 @@ def test_partly_written_stage_is_redone(spark, scratch):
     assert rows_of(sort_model(run.model)) == want
 
 
-def write_sequence_file(spark, rows, path):
+def write_sequence_file(spark, rows, path, codec="org.apache.hadoop.io.compress.DefaultCodec"):
     # Keys above 2**31 reach Hadoop as LongWritable.
     rdd = spark.sparkContext.parallelize([(2**40 + i, v) for i, v in enumerate(rows)], 2)
-    rdd.saveAsSequenceFile(path, "org.apache.hadoop.io.compress.DefaultCodec")
+    rdd.saveAsSequenceFile(path, codec)
 
 
 def test_cluster_run_on_clean_record_files_equals_training(spark, scratch):
@@ -92,6 +92,7 @@ def test_sequence_lines_round_trip(spark, scratch):
 
     # Values made up for the test: tabs, carriage returns, spaces, empties and a long token.
     values = ["a b c\t1\t2\r", "", "  x  ", "é\tè", "w" * 5000] * 3
-    path = os.path.join(scratch, "records")
-    write_sequence_file(spark, values, path)
-    assert sorted(r.value for r in read_sequence_lines(spark, path).collect()) == sorted(values)
+    for codec in ("org.apache.hadoop.io.compress.DefaultCodec", None):
+        path = os.path.join(scratch, f"records-{codec is None}")
+        write_sequence_file(spark, values, path, codec)
+        assert sorted(r.value for r in read_sequence_lines(spark, path).collect()) == sorted(values)
