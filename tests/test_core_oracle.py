@@ -3,7 +3,7 @@
 import pytest
 
 from heldout.plans import jobs
-from heldout.plans import reference_sql as Q
+from heldout.plans import expected_sql as Q
 
 from tests.helpers import duck, first_difference, same_rows
 
