@@ -59,6 +59,16 @@ def count_buckets(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def frequency_of_frequencies(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``Nr`` per half and count: ``keys + (fold, r, nr_types, nr_mass)``."""
+    return count_buckets(counts, keys).select(*keys, "fold", "r", "nr_types", "nr_mass")
+
+
+def heldout_totals(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``Tr`` per half and count: what the bucket's trigrams total in the other half."""
+    return count_buckets(counts, keys).select(*keys, "fold", "r", "tr")
+
+
 def totals_from_buckets(buckets: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Corpus size per ``keys``: ``total_records`` and ``total_occurrences``.
 

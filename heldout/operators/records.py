@@ -45,6 +45,15 @@ def parse_records(lines: DataFrame, line_col: str = "line", carry: Sequence[str]
     )
 
 
+def filter_trigrams(df: DataFrame, ngram_col: str = "ngram") -> DataFrame:
+    """Rows whose n-gram has at least three space-separated tokens.
+
+    No case folding or stop words; a leading or inner empty token counts, a
+    trailing one does not.
+    """
+    return df.where(L.is_kept(F.col(ngram_col)))
+
+
 def parse_records_lenient(lines: DataFrame, line_col: str = "line", carry: Sequence[str] = ()) -> DataFrame:
     """Like :func:`parse_records`, but lines with a bad count are left out instead of failing."""
     classified = classify_lines(lines, line_col, carry=(*carry, line_col))

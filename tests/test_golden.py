@@ -102,3 +102,18 @@ def test_swapping_halves_keeps_probabilities(spark, folded, scratch):
     a = {r.ngram: r.probability for r in deleted_estimate(statistics_from_counts(fold_counts(folded), scratch + "/a")).collect()}
     b = {r.ngram: r.probability for r in deleted_estimate(statistics_from_counts(fold_counts(swapped), scratch + "/b")).collect()}
     assert a == b
+
+
+def test_bucket_projections(folded):
+    from heldout.operators.counts import frequency_of_frequencies, heldout_totals
+
+    counts = fold_counts(folded)
+    assert sorted(tuple(r) for r in frequency_of_frequencies(counts).collect()) == [b[:4] for b in BUCKETS]
+    assert sorted(tuple(r) for r in heldout_totals(counts).collect()) == [(b[0], b[1], b[4]) for b in BUCKETS]
+
+
+def test_filter_trigrams(spark):
+    from heldout.operators.records import filter_trigrams
+
+    df = spark.createDataFrame([("a b c",), ("a b",), ("a b ",), (" a b",), ("a  b",), ("",)], "ngram string")
+    assert sorted(r.ngram for r in filter_trigrams(df).collect()) == [" a b", "a  b", "a b c"]

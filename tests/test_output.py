@@ -58,3 +58,13 @@ def test_text_round_trip_keeps_carriage_returns(spark, scratch):
     out = os.path.join(scratch, "lines")
     write_text_lines(spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1), out)
     assert [r.value for r in read_text_lines(spark, out).collect()] == lines
+
+
+def test_write_model_text(spark, model, scratch):
+    from heldout.sources.text import write_model_text
+
+    out = os.path.join(scratch, "model")
+    write_model_text(sort_model(model), out)
+    parts = sorted(p for p in os.listdir(out) if p.startswith("part-"))
+    text = "".join(open(os.path.join(out, p), encoding="utf-8").read() for p in parts)
+    assert text.split("\n")[:-1] == [r[2] for r in ROWS]
