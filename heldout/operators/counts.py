@@ -106,7 +106,17 @@ def bucket_lookups(buckets: DataFrame, totals: DataFrame | None, keys: Sequence[
         F.col("tr").alias("tr01"),
     )
     if totals is not None:
-        b0 = b0.join(totals, list(keys), "inner") if keys else b0.crossJoin(totals)
+        if keys:
+            b0 = b0.join(totals, list(keys), "inner")
+        else:
+            # One corpus: its two totals are scalars, read once from a one-row table.
+            row = totals.first()
+            b0 = b0.withColumns(
+                {
+                    "total_records": F.lit(row["total_records"]).cast("long"),
+                    "total_occurrences": F.lit(row["total_occurrences"]).cast("long"),
+                }
+            )
     b1 = buckets.where(F.col("fold") == 1).select(
         *keys,
         F.col("r").alias("r1"),

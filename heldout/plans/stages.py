@@ -65,12 +65,13 @@ def generate_probability(
 
     checked = require_complete_stats(stats)
     # The stage reads N from the one-row totals table saved in stage 1.
-    wide = checked.crossJoin(F.broadcast(totals)).select(
+    row = totals.first()
+    wide = checked.select(
         "ngram",
         "tr01",
         "tr10",
-        "total_records",
-        "total_occurrences",
+        F.lit(row["total_records"]).cast("long").alias("total_records"),
+        F.lit(row["total_occurrences"]).cast("long").alias("total_occurrences"),
         F.col("nr0").alias("nr0_x"),
         F.col("nr1").alias("nr1_x"),
     )
