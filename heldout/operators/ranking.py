@@ -12,12 +12,6 @@ def _order(p: str = "probability") -> list[Column]:
     return [F.col(p).desc_nulls_last(), F.col("ngram").asc()]
 
 
-def rank_in_context(model: DataFrame, p: str = "probability", keys: Sequence[str] = ("context",), name: str = "rank") -> DataFrame:
-    """Adds the 1-based position of each row among its context's rows in model order."""
-    w = Window.partitionBy(*keys).orderBy(*_order(p))
-    return model.withColumn(name, F.row_number().over(w))
-
-
 def top_k_in_context(model: DataFrame, k: int, keys: Sequence[str] = ("context",)) -> DataFrame:
     """The first ``k`` rows of each context in model order, with their ``rank``.
 

@@ -48,3 +48,15 @@ def test_single_zero_count(spark, scratch):
     rec = TrainSettings(total="records")
     assert [r.probability for r in train_model(one, rec, work_dir=scratch + "/b").collect()] == [0.0]
     assert [r.probability for r in train_model(one, AS_CODED, work_dir=scratch + "/c").collect()] == [None]
+
+
+def test_checkpoint_table_round_trip_and_refusal(spark, scratch):
+    from heldout.sources.tables import checkpoint_table
+
+    folded = spark.createDataFrame(FOLDED, SCHEMA + ", fold int")
+    counts = fold_counts(folded)
+    path = scratch + "/counts"
+    saved = checkpoint_table(counts, path)
+    assert sorted(saved.collect()) == sorted(counts.collect())
+    with pytest.raises(Exception):
+        checkpoint_table(counts, path)
