@@ -99,8 +99,13 @@ def sort_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_write(records: DataFrame, run_dir: str, settings: TrainSettings = DEFAULT) -> DataFrame:
-    """Trains, writes the sorted text model to ``run_dir/text`` and returns the sorted rows."""
-    model = train(records, settings, work_dir=run_dir)
+    """Trains, writes the sorted text model to ``run_dir/text`` and returns the sorted rows.
+
+    The model table is saved once under ``run_dir/model``: the text write and
+    the returned rows each sort it (a sampling pass and a sorting pass), and
+    reading the saved table is cheaper than joining the statistics again.
+    """
+    model = save_table(train(records, settings, work_dir=run_dir), f"{run_dir}/model")
     ordered = sort_model(model)
     write_text_lines(model_text_lines(ordered), f"{run_dir}/text")
     return ordered
