@@ -11,12 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heldout.functions import lines as L
+from heldout.functions.folds import fold_of
 from heldout.operators import counts as C
 from heldout.operators import quality as Q
 from heldout.operators import records as R
-from heldout.operators.model import model_text_lines, sort_model
+from heldout.operators.model import deleted_estimate, model_text_lines, probability, sort_model, split_context, text_line
+from heldout.operators.ranking import context_summary as summary
+from heldout.operators.ranking import top_k_in_context
+from heldout.operators.sketches import count_quantiles, distinct_trigrams, top_contexts
+from heldout.operators.sorted_rank import row_number_in_group
 from heldout.plans import stages as S
-from heldout.plans.train import AS_CODED, DEFAULT, TrainSettings, train_model as train
+from heldout.plans.feed import CountsTable, feed_records, one_delivery
+from heldout.plans.train import (
+    AS_CODED,
+    BROADCAST_MAX_ROWS,
+    DEFAULT,
+    TrainSettings,
+    count_halves,
+    small_enough_to_broadcast,
+    statistics_from_counts,
+    train_statistics,
+)
+from heldout.plans.train import train_model as train
+from heldout.plans.variants import variant_statistics
 from heldout.sources.tables import new_run_dir, read_table, save_table, spread_scan
 from heldout.sources.text import write_text_lines
 
@@ -63,8 +81,7 @@ def count_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_counts(records: DataFrame, seed: int = DEFAULT.seed) -> DataFrame:
-    from heldout.plans.train import count_halves
-
+    """Per-trigram half counts of records over the whole corpus."""
     return count_halves(records, (), seed)
 
 
@@ -168,9 +185,6 @@ def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_setting_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trigram scored under both bucket sizes and both corpus sizes, from one statistics table."""
-    from heldout.operators.model import probability
-    from heldout.plans.train import train_statistics
-
     stats = train_statistics(corpus_records(spark, tables_dir), work_dir=new_run_dir(spark, "model_setting_grid"))
     cols = [F.col("ngram")]
     for nr in ("types", "mass"):
@@ -182,11 +196,6 @@ def model_setting_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def compare_settings_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the default and as-coded settings place each trigram in its context's ranking."""
-    from heldout.functions import lines as L
-    from heldout.operators.model import probability
-    from heldout.operators.sorted_rank import row_number_in_group
-    from heldout.plans.train import train_statistics
-
     stats = train_statistics(corpus_records(spark, tables_dir), work_dir=new_run_dir(spark, "compare_settings_rank"))
     both = stats.select(
         "ngram",
@@ -209,23 +218,17 @@ def compare_settings_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def default_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The default model over the whole corpus with context and word, unordered."""
-    from heldout.operators.model import split_context
-
     return split_context(train(corpus_records(spark, tables_dir), DEFAULT, work_dir=new_run_dir(spark, name)))
 
 
 def top_k_next_words(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """For every context, its ``k`` most probable next words."""
-    from heldout.operators.ranking import top_k_in_context
-
     top = top_k_in_context(default_model(spark, tables_dir, "top_k_next_words"), k)
     return top.select("context", F.col("rank").cast("int").alias("rank"), "word", "ngram", "probability")
 
 
 def context_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per context: rows, distinct words, largest and total probability."""
-    from heldout.operators.ranking import context_summary as summary
-
     return summary(default_model(spark, tables_dir, "context_summary"))
 
 
@@ -234,8 +237,6 @@ def train_model_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "train_model_per_corpus")
     model = train(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT, keys=("corpus_id",), work_dir=run)
     ordered = sort_model(model, keys=("corpus_id",))
-    from heldout.operators.model import text_line
-
     # Sorted by corpus first, so each task's rows of a corpus are already in
     # order and the per-corpus folders need no further sort.
     (
@@ -259,10 +260,6 @@ def train_model_by_century(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_seed_sweep(spark: SparkSession, tables_dir: str, seeds: tuple[int, ...] = tuple(range(1, 9))) -> DataFrame:
     """Spread of each trigram's default probability over several seeds of the split."""
-    from heldout.functions.folds import fold_of
-    from heldout.operators.model import deleted_estimate
-    from heldout.plans.variants import variant_statistics
-
     variants = {f"s{s}": (fold_of(s, F.col("unit"), F.col("ngram")), F.lit(True)) for s in seeds}
     stats = variant_statistics(corpus_records(spark, tables_dir), variants, work_dir=new_run_dir(spark, "model_seed_sweep"))
     p = deleted_estimate(stats, keys=("variant",))
@@ -280,9 +277,6 @@ def train_model_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     The counts are saved right after the draw, so the returned halves,
     buckets and probabilities all come from the same draw.
     """
-    from heldout.operators.model import deleted_estimate
-    from heldout.plans.train import statistics_from_counts
-
     run = new_run_dir(spark, "train_model_random_split")
     folded = R.random_folds(corpus_records(spark, tables_dir))
     counts = folded.groupBy("ngram").agg(
@@ -302,15 +296,11 @@ def train_model_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_trigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct trigrams per corpus, estimated with HyperLogLog++."""
-    from heldout.operators.sketches import distinct_trigrams
-
     return distinct_trigrams(corpus_records(spark, tables_dir, ("corpus_id",)))
 
 
 def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantiles of the per-half trigram counts."""
-    from heldout.operators.sketches import count_quantiles
-
     run = new_run_dir(spark, "approx_count_quantiles")
     counts = save_table(train_counts(corpus_records(spark, tables_dir)), f"{run}/counts")
     return count_quantiles(counts)
@@ -318,8 +308,6 @@ def approx_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred contexts with the most occurrences."""
-    from heldout.operators.sketches import top_contexts
-
     return top_contexts(train_counts(corpus_records(spark, tables_dir)))
 
 
@@ -332,8 +320,6 @@ def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_counts_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves the corpus counts, merges the feed into them and returns the merged table."""
-    from heldout.plans.feed import CountsTable
-
     table = CountsTable(spark, new_run_dir(spark, "upsert_counts_from_feed") + "/counts")
     table.create(train_counts(corpus_records(spark, tables_dir)))
     table.merge(feed_lines(spark, tables_dir))
@@ -342,8 +328,6 @@ def upsert_counts_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_and_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept records of the corpus (``_src`` 0) and of one delivery per feed message (``_src`` 1)."""
-    from heldout.plans.feed import feed_records, one_delivery
-
     base = corpus_records(spark, tables_dir).withColumn("_src", F.lit(0))
     fed = feed_records(one_delivery(feed_lines(spark, tables_dir))).withColumn("_src", F.lit(1))
     return base.unionByName(fed)
@@ -357,10 +341,6 @@ def union_corpus_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_change_after_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each trigram's probability before and after the feed is merged, from one pass over both."""
-    from heldout.functions.folds import fold_of
-    from heldout.operators.model import deleted_estimate
-    from heldout.plans.variants import variant_statistics
-
     records = corpus_and_feed_records(spark, tables_dir)
     fold = fold_of(DEFAULT.seed, F.col("unit"), F.col("ngram"))
     variants = {"before": (fold, F.col("_src") == 0), "after": (fold, F.lit(True))}
@@ -378,10 +358,6 @@ def model_change_after_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each request, the ``top_k`` most probable next words of its corpus's model and context."""
-    from heldout.operators.model import split_context
-    from heldout.operators.ranking import top_k_in_context
-    from heldout.plans.train import BROADCAST_MAX_ROWS, small_enough_to_broadcast
-
     run = new_run_dir(spark, "lookup_contexts")
     model = split_context(train(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT, ("corpus_id",), run))
     requests = read_table(spark, tables_dir, "context_queries")
@@ -395,9 +371,6 @@ def answer_requests(model: DataFrame, requests: DataFrame, run_dir: str) -> Data
     the ranked table is then joined back to the requests, broadcast when its
     counted size allows.
     """
-    from heldout.operators.ranking import top_k_in_context
-    from heldout.plans.train import BROADCAST_MAX_ROWS, small_enough_to_broadcast
-
     keys = ["corpus_id", "context"]
     valid = requests.where(F.col("context").isNotNull() & (F.col("top_k") > 0)).select("query_id", *keys, "top_k")
     wanted = save_table(valid.groupBy(*keys).agg(F.max("top_k").alias("kmax")), f"{run_dir}/requested")
