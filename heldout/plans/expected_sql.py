@@ -275,3 +275,6 @@ ranked AS (
 SELECT q.query_id, CAST(r.rank AS INTEGER) AS rank, r.word, r.ngram, r.probability
 FROM context_queries q JOIN ranked r ON r.corpus_id = q.corpus_id AND r.context = q.context
 WHERE r.rank <= q.top_k"""
+
+ADJUSTED_COUNTS = "WITH " + _CORPUS + ", " + model_ctes() + """
+SELECT fold, r, nr_types, tr, CAST(tr AS DOUBLE) / CAST(nr_types AS DOUBLE) AS adjusted_count FROM buckets"""

@@ -404,3 +404,26 @@ def resume_after_stop(spark: SparkSession, tables_dir: str, run_dir: str | None
     if run.model is None:
         return None
     return sort_model(run.model)
+
+
+# --- diagnostics ---------------------------------------------------------------------
+
+
+def heldout_adjusted_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out re-estimate of every count: per half and count ``r``, ``Tr / Nr``.
+
+    A trigram seen ``r`` times in one half is seen, on average,
+    ``adjusted_count`` times in the other half; the gap between ``r`` and
+    ``adjusted_count`` is how much the estimator discounts rare trigrams.
+    Computed from the bucket table alone.
+    """
+    run = new_run_dir(spark, "heldout_adjusted_counts")
+    counts = save_table(train_counts(corpus_records(spark, tables_dir)), f"{run}/counts")
+    buckets = C.count_buckets(counts)
+    return buckets.select(
+        "fold",
+        "r",
+        "nr_types",
+        "tr",
+        (F.col("tr").cast("double") / F.col("nr_types").cast("double")).alias("adjusted_count"),
+    )

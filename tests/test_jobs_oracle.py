@@ -25,6 +25,7 @@ CASES = [
     ("union_corpus_model", jobs.union_corpus_model, Q.UNION_MODEL, True),
     ("model_change_after_feed", jobs.model_change_after_feed, Q.MODEL_CHANGE, False),
     ("lookup_contexts", jobs.lookup_contexts, Q.LOOKUP_ANSWERS, False),
+    ("heldout_adjusted_counts", jobs.heldout_adjusted_counts, Q.ADJUSTED_COUNTS, False),
 ]
 
 
