@@ -8,10 +8,11 @@
 4. ``text``: write the model as sorted text lines.
 
 Each stage reads only the previous stages' saved output.  A stage's output
-lives in an attempt folder and counts as done only once its write committed
-(Spark's ``_SUCCESS`` marker); a partly written attempt is ignored and the
-stage is redone in a new attempt folder, so a stopped run resumes from the
-last completed stage with identical results.
+lives in an attempt folder and counts as done only once the attempt's
+``done`` marker, written after all its tables committed, exists; a partly
+written attempt is ignored and the stage is redone in a new attempt folder,
+so a stopped run resumes from the last completed stage with identical
+results.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.operators.counts import select_stats
-from heldout.operators.model import deleted_estimate, model_text_lines, sort_model
+from heldout.operators.counts import require_complete_stats, select_stats
+from heldout.operators.model import model_text_lines, probability, sort_model
 from heldout.operators.records import parse_records
 from heldout.plans.train import DEFAULT, TrainSettings, count_halves, statistics_from_counts
 from heldout.sources import files
@@ -61,21 +62,12 @@ def generate_probability(
     precision: str = DEFAULT.precision,
 ) -> DataFrame:
     """Stage 3: checks the statistics are complete and saves the model (ngram, probability)."""
-    from heldout.operators.counts import require_complete_stats
-
-    checked = require_complete_stats(stats)
-    # The stage reads N from the one-row totals table saved in stage 1.
-    row = totals.first()
-    wide = checked.select(
-        "ngram",
-        "tr01",
-        "tr10",
-        F.lit(row["total_records"]).cast("long").alias("total_records"),
-        F.lit(row["total_occurrences"]).cast("long").alias("total_occurrences"),
-        F.col("nr0").alias("nr0_x"),
-        F.col("nr1").alias("nr1_x"),
-    )
-    model = deleted_estimate(wide, "x", total, precision)
+    if total not in ("occurrences", "records"):
+        raise ValueError(f"total must be 'occurrences' or 'records', not {total!r}")
+    # N is read once from the one-row totals table saved in stage 1.
+    n = F.lit(totals.first()[f"total_{total}"]).cast("long")
+    p = probability(F.col("tr01"), F.col("tr10"), n, F.col("nr0"), F.col("nr1"), precision)
+    model = require_complete_stats(stats).select("ngram", p)
     return save_table(model, f"{out_dir}/model")
 
 
