@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,12 +47,23 @@ COUNT_VALUES = ("r0", "r1", "n_records")
 
 
 def _keep_first(key, batches, state):
-    """Emits the earliest delivery of a message id never seen before."""
+    """Emits the earliest delivery of a message id never seen before.
+
+    The deliveries arrive in Arrow-sized chunks; only the earliest row so far
+    is kept, so memory stays at one chunk however many copies a message has.
+    """
     if state.exists:
         return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    state.update((True,))
-    yield pdf.sort_values("received_at", kind="stable").head(1)
+    best = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        row = pdf.loc[[pdf["received_at"].idxmin()]]
+        if best is None or row["received_at"].iloc[0] < best["received_at"].iloc[0]:
+            best = row
+    if best is not None:
+        state.update((True,))
+        yield best
 
 
 def stream_first_deliveries(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
