@@ -24,6 +24,14 @@ from pyspark.sql import types as T
 def _partition_summaries(sorted_df: DataFrame, group: str) -> list[tuple]:
     """(partition, first group, rows of it, last group, rows of it, rows) for every partition."""
 
+    def runs(g: pd.Series):
+        """(value, length) of consecutive equal values, in order."""
+        starts = g.ne(g.shift()).to_numpy()
+        starts[0] = True
+        idx = starts.nonzero()[0].tolist() + [len(g)]
+        values = g.to_numpy()
+        return [(values[a], b - a) for a, b in zip(idx[:-1], idx[1:])]
+
     def summarize(batches):
         pid = TaskContext.get().partitionId()
         first = last = None
@@ -33,7 +41,7 @@ def _partition_summaries(sorted_df: DataFrame, group: str) -> list[tuple]:
             g = pdf[group]
             if g.empty:
                 continue
-            for value, size in _runs(g):
+            for value, size in runs(g):
                 if rows == 0:
                     first, n_first = value, 0
                 if not first_closed and value == first:
@@ -54,15 +62,6 @@ def _partition_summaries(sorted_df: DataFrame, group: str) -> list[tuple]:
     return [tuple(r) for r in sorted_df.select(group).mapInPandas(summarize, schema).collect()]
 
 
-def _runs(g: pd.Series):
-    """(value, length) of consecutive equal values, in order."""
-    starts = g.ne(g.shift()).to_numpy()
-    starts[0] = True
-    idx = starts.nonzero()[0].tolist() + [len(g)]
-    values = g.to_numpy()
-    return [(values[a], b - a) for a, b in zip(idx[:-1], idx[1:])]
-
-
 def _offsets(summaries: list[tuple]) -> dict[int, int]:
     """Rows of each partition's first group that lie in earlier partitions."""
     by_pid = sorted(summaries)

@@ -46,26 +46,6 @@ COUNT_VALUES = ("r0", "r1", "n_records")
 # --- first deliveries ----------------------------------------------------------------
 
 
-def _keep_first(key, batches, state):
-    """Emits the earliest delivery of a message id never seen before.
-
-    The deliveries arrive in Arrow-sized chunks; only the earliest row so far
-    is kept, so memory stays at one chunk however many copies a message has.
-    """
-    if state.exists:
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        row = pdf.loc[[pdf["received_at"].idxmin()]]
-        if best is None or row["received_at"].iloc[0] < best["received_at"].iloc[0]:
-            best = row
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def stream_first_deliveries(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Writes the earliest delivery of every message once, to ``out_dir/first``.
 
@@ -74,8 +54,28 @@ def stream_first_deliveries(feed: DataFrame, out_dir: str, checkpoint_dir: str)
     The file sink commits each batch once, so downstream streams read every
     message exactly once (:func:`read_first_deliveries`).
     """
+    def keep_first(key, batches, state):
+        """Emits the earliest delivery of a message id never seen before.
+
+        The deliveries arrive in Arrow-sized chunks; only the earliest row so
+        far is kept, so memory stays at one chunk however many copies a
+        message has.
+        """
+        if state.exists:
+            return
+        best = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            row = pdf.loc[[pdf["received_at"].idxmin()]]
+            if best is None or row["received_at"].iloc[0] < best["received_at"].iloc[0]:
+                best = row
+        if best is not None:
+            state.update((True,))
+            yield best
+
     firsts = feed.groupBy("feed_id").applyInPandasWithState(
-        _keep_first,
+        keep_first,
         outputStructType=FEED_SCHEMA,
         stateStructType="seen boolean",
         outputMode="append",
