@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from heldout.llm.components import connected_components
 from heldout.llm.shingles import shingle_set, text_bytes, word_hashes
+from heldout.llm.sizes import broadcast_if_small
 from heldout.sources.tables import new_run_dir, read_table, save_table
 
 FREQUENCY_CELLS = 1 << 20
@@ -65,17 +66,21 @@ def similar_components(
         f"{run_dir}/classes",
     )
     lists = save_table(_shared_lists(sets, classes), f"{run_dir}/lists")
-    members = save_table(_member_sets(texts, lists, width), f"{run_dir}/members")
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = save_table(pairs.where("a <> b").distinct(), f"{run_dir}/{name}-pairs")
+        members = _member_sets(texts, pairs, width, f"{run_dir}/{name}-members")
+        return save_table(_linked(pairs, members, threshold), f"{run_dir}/{name}-links")
 
     led = lists.where(_may_reach(threshold, "n", "pos", "lead.n", "lead.pos")).select(
         F.col("lead.id").alias("a"), F.col("id").alias("b")
     )
-    links = save_table(_linked(led, members, threshold), f"{run_dir}/leader-links")
+    links = linked(led, "leader")
     tied = _classes_of_one_id(sets, classes)
     groups = save_table(connected_components(links.unionByName(tied), f"{run_dir}/groups"), f"{run_dir}/groups/all")
 
     open_pairs = _pairs_between_groups(lists, groups, threshold)
-    late = save_table(_linked(open_pairs, members, threshold), f"{run_dir}/late-links")
+    late = linked(open_pairs, "late")
     joined = _named(late, groups, "a").transform(_named, groups, "b").select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
     merged = connected_components(joined, f"{run_dir}/merged").select(
         F.col("node").alias("group"), F.col("component").alias("merged")
@@ -144,17 +149,17 @@ def _frequency_levels(texts: DataFrame, width: int, cells: int) -> np.ndarray:
     shift = np.uint64(64 - (cells.bit_length() - 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(cells, np.float32)
         for batch in batches:
             for data in text_bytes(batch.column("text")):
-                np.add.at(total, shingle_set(word_hashes(data), width) >> shift, 1)
+                np.add.at(total, shingle_set(word_hashes(data), width) >> shift, np.float32(1))
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], names=["counts"])
 
     def add(a: bytes, b: bytes) -> bytes:
-        return (np.frombuffer(a, np.int64) + np.frombuffer(b, np.int64)).tobytes()
+        return (np.frombuffer(a, np.float32) + np.frombuffer(b, np.float32)).tobytes()
 
     parts = texts.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: bytes(row[0]))
-    total = np.frombuffer(parts.treeReduce(add), np.int64)
+    total = np.frombuffer(parts.treeReduce(add, depth=3), np.float32)
     return (2 * np.log2(total + 1)).astype(np.uint8)
 
 
@@ -170,8 +175,8 @@ def _shared_lists(sets: DataFrame, classes: DataFrame) -> DataFrame:
     return postings.join(leads.drop("entries"), "token")
 
 
-def _member_sets(texts: DataFrame, lists: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of the documents in ``lists``."""
+def _member_sets(texts: DataFrame, pairs: DataFrame, width: int, path: str) -> DataFrame:
+    """The whole shingle sets of the documents in ``pairs``, saved at ``path``."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,8 +184,9 @@ def _member_sets(texts: DataFrame, lists: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
     kind = texts.schema["id"].dataType.simpleString()
-    needed = texts.join(lists.select("id").distinct(), "id", "left_semi")
-    return needed.mapInArrow(hash_texts, f"id {kind}, shingles binary")
+    ids = save_table(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{path}-ids")
+    needed = texts.join(broadcast_if_small(ids), "id", "left_semi")
+    return save_table(needed.mapInArrow(hash_texts, f"id {kind}, shingles binary"), path)
 
 
 def _may_reach(threshold: Fraction, n: str, pos: str, other_n: str, other_pos: str):
@@ -212,8 +218,7 @@ def _linked(pairs: DataFrame, members: DataFrame, threshold: Fraction) -> DataFr
 
     kind = pairs.schema["a"].dataType.simpleString()
     return (
-        pairs.where("a <> b").distinct()
-        .join(members.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
+        pairs.join(members.select(F.col("id").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(members.select(F.col("id").alias("b"), F.col("shingles").alias("set_b")), "b")
         .mapInArrow(compare, f"a {kind}, b {kind}")
     )
