@@ -250,6 +250,22 @@ def _pairs_between_groups(lists: DataFrame, groups: DataFrame, threshold: Fracti
     return pairs.select("a", "b")
 
 
+def keep_one_per_group(docs: DataFrame, threshold: Fraction = Fraction(8, 10), width: int = 5) -> DataFrame:
+    """``docs`` with one document of each group of similar texts: the one with the smallest ``doc_id``.
+
+    Texts without words are similar to nothing and stay.  Of rows that repeat
+    an id one stays.  Rows with a null id cannot be told apart and all stay.
+    """
+    run_dir = new_run_dir(docs.sparkSession, "one-per-group")
+    found = save_table(similar_components(docs, threshold, width), f"{run_dir}/components")
+    dropped = save_table(found.where("doc_id <> component_id").select("doc_id").distinct(), f"{run_dir}/dropped")
+    repeated = save_table(found.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), f"{run_dir}/repeated")
+    kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
+    repeated = broadcast_if_small(repeated)
+    single = kept.join(repeated, "doc_id", "left_anti")
+    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of ``documents`` that share at least 90% of their three-word shingles."""
     return similar_components(read_table(spark, tables_dir, "documents"), Fraction(9, 10), width=3)
