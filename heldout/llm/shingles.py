@@ -29,7 +29,7 @@ _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
 _FOLDED = np.arange(256)
 _FOLDED[ord("A") : ord("Z") + 1] += 32
-_CODE = _mix(_FOLDED.astype(np.uint64) + np.uint64(1))
+_CODE = {True: _mix(_FOLDED.astype(np.uint64) + np.uint64(1)), False: _mix(np.arange(1, 257, dtype=np.uint64))}
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
 
 
@@ -42,16 +42,21 @@ def _power_table(name: str, base: int, length: int) -> np.ndarray:
     return _powers[name][:length]
 
 
-def word_hashes(data: np.ndarray) -> np.ndarray:
-    """One 64-bit hash per word of a text given as UTF-8 bytes, in text order."""
-    if not len(data):
-        return np.empty(0, np.uint64)
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end, in bytes."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _IS_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    return edges[::2], edges[1::2]
+
+
+def word_hashes(data: np.ndarray, fold_case: bool = True) -> np.ndarray:
+    """One 64-bit hash per word of a text given as UTF-8 bytes, in text order."""
+    if not len(data):
+        return np.empty(0, np.uint64)
+    starts, ends = word_bounds(data)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODE[data] * _power_table("up", _BASE, len(data)), out=sums[1:])
+    np.cumsum(_CODE[fold_case][data] * _power_table("up", _BASE, len(data)), out=sums[1:])
     shift = _power_table("down", _INVERSE, len(data))[starts]
     return _mix((sums[ends] - sums[starts]) * shift)
 
