@@ -24,8 +24,9 @@ KINDS = ("assign", "access", "hex")
 # Names in either case; a value never gives characters back, as nothing follows it.
 ASSIGN = r"(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])[\"']?\x20*+[:=]\x20*+[\"']?[A-Za-z0-9+/_.=-]++"
 VALUE = r"[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)$"
-ACCESS = r"AKIA[A-Z0-9]++"
-HEX = r"[0-9a-f]++"
+# A run that is too short from its start is too short from anywhere, so the least length can stand here.
+ACCESS = r"AKIA[A-Z0-9]{16,}+"
+HEX = r"[0-9a-f]{24,}+"
 TOKEN = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{16,}+"
 HINT = r"[:=]|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_=-]{16}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-"
@@ -36,11 +37,7 @@ PER_CLASS = 20_000
 def certain_secrets(text: Column) -> Column:
     """Spans of the fixed patterns, by start, then kind; failing matches are dropped."""
     value = lambda s: F.regexp_extract(_after_name(s["match"]), VALUE, 1)
-    keep = {
-        "assign": lambda s: F.length(value(s)) >= 6,
-        "access": lambda s: F.length(s["match"]) >= 20,
-        "hex": lambda s: F.length(s["match"]) >= 24,
-    }
+    keep = {"assign": lambda s: F.length(value(s)) >= 6, "access": lambda s: F.lit(True), "hex": lambda s: F.lit(True)}
     patterns = {"assign": ASSIGN, "access": ACCESS, "hex": HEX}
     named = lambda kind: lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     found = [F.transform(F.filter(match_spans(text, patterns[kind]), keep[kind]), named(kind)) for kind in KINDS]
