@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from heldout.sources.tables import save_table
 
+ROWS_PER_FILE = 500_000
+
 
 def connected_components(links: DataFrame, run_dir: str) -> DataFrame:
     """The smallest node reachable from each node of ``links(a, b)``.
@@ -29,7 +31,8 @@ def connected_components(links: DataFrame, run_dir: str) -> DataFrame:
     step = 0
     while True:
         step += 1
-        edges = save_table(_hang_smaller(_hang_larger(edges)), f"{run_dir}/edges-{step}")
+        files = 1 + before[0] // ROWS_PER_FILE
+        edges = save_table(_hang_smaller(_hang_larger(edges)).coalesce(files), f"{run_dir}/edges-{step}")
         after = _fingerprint(edges)
         if after == before:
             break

@@ -47,17 +47,17 @@ def item_terms(items: DataFrame) -> DataFrame:
 
 
 def term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """How often each of ``terms(term)`` occurs in all texts."""
+    """How often each term of a saved table ``terms(term)`` occurs in all texts; terms may repeat there."""
     tokens = docs.select(F.explode(split_terms(F.col("text"))).alias("term")).select(fold(F.col("term")).alias("term"))
-    parts = [tokens.join(part, "term").groupBy("term").count() for part in broadcast_slices(terms, "term")]
-    return terms.join(reduce(DataFrame.unionByName, parts), "term", "left").fillna(0, ["count"])
+    parts = [tokens.join(F.broadcast(part.distinct()), "term").groupBy("term").count() for part in broadcast_slices(terms, "term")]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rarest_anchors(terms: DataFrame, counts: DataFrame, window: int) -> DataFrame:
     """The rarest term of every ``window`` consecutive terms of an item, with the item's terms around it."""
     starts = F.sequence(F.greatest(F.col("at") - window + 1, F.lit(0)), F.least("at", F.greatest(F.size("words") - window, F.lit(0))))
     rarest = (
-        terms.join(counts, "term").withColumn("start", F.explode(starts))
+        terms.join(counts, "term", "left").fillna(0, ["count"]).withColumn("start", F.explode(starts))
         .groupBy("item", "words", "start").agg(F.min(F.struct("count", "at", "term")).alias("rarest"))
     )
     return (
@@ -80,8 +80,8 @@ def build_index(docs: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     words = docs.select("doc_id", text_key(F.col("text")).alias("key"), split_terms(F.col("text")).alias("words"))
     tokens = words.select("*", F.posexplode("words").alias("pos", "word")).withColumn("term", fold(F.col("word")))
     parts = [
-        tokens.join(part, "term").select("doc_id", "key", "term", "pos", *_around("words", "pos", window, "doc"))
-        for part in broadcast_slices(anchors.select("term").distinct(), "term")
+        tokens.join(F.broadcast(part.distinct()), "term").select("doc_id", "key", "term", "pos", *_around("words", "pos", window, "doc"))
+        for part in broadcast_slices(anchors.select("term"), "term")
     ]
     folded = [F.transform(c, fold).alias(c) for c in ("doc_before", "doc_after")]
     return reduce(DataFrame.unionByName, parts).select("doc_id", "key", "term", "pos", *folded)
@@ -106,11 +106,8 @@ def find_matches(docs: DataFrame, items: DataFrame, window: int = 10, near: floa
     Repeated rows match alike.  ``key`` is the text's hash (`text_key`).
     """
     run_dir = new_run_dir(docs.sparkSession, "phrase-index")
-    terms = save_table(item_terms(items.distinct()), f"{run_dir}/item-terms")
-    counts = save_table(
-        term_counts(docs, save_table(terms.select("term").distinct(), f"{run_dir}/vocabulary")), f"{run_dir}/counts"
-    )
-    anchors = save_table(rarest_anchors(terms, counts, window), f"{run_dir}/anchors")
+    terms = save_table(item_terms(items), f"{run_dir}/item-terms")
+    anchors = save_table(rarest_anchors(terms, term_counts(docs, terms.select("term")), window), f"{run_dir}/anchors")
     index = save_table(build_index(docs, anchors, window), f"{run_dir}/postings")
     before, after = _equal_run("doc_before", "item_before"), _equal_run("doc_after", "item_after")
     pairs = index.join(anchors, "term").withColumns({"before": before, "after": after})

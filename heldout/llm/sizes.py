@@ -27,4 +27,4 @@ def broadcast_slices(table: DataFrame, key: str, max_bytes: int = BROADCAST_MAX_
     """
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 16)).first()[0] or 0
     parts = -(-size // max_bytes) or 1
-    return [F.broadcast(table.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part)) for part in range(parts)]
+    return [table.where(F.pmod(F.xxhash64(key), F.lit(parts)) == part) for part in range(parts)]
