@@ -15,11 +15,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+PART = "_sorted_part"
+
 
 def _partition_summaries(sorted_df: DataFrame, group: str) -> list[tuple]:
     """(partition, first group, rows of it, last group, rows of it, rows) for every partition."""
@@ -33,7 +34,7 @@ def _partition_summaries(sorted_df: DataFrame, group: str) -> list[tuple]:
         return [(values[a], b - a) for a, b in zip(idx[:-1], idx[1:])]
 
     def summarize(batches):
-        pid = TaskContext.get().partitionId()
+        pid = None
         first = last = None
         n_first = n_last = rows = 0
         first_closed = False
@@ -41,6 +42,7 @@ def _partition_summaries(sorted_df: DataFrame, group: str) -> list[tuple]:
             g = pdf[group]
             if g.empty:
                 continue
+            pid = int(pdf[PART].iloc[0])
             for value, size in runs(g):
                 if rows == 0:
                     first, n_first = value, 0
@@ -53,13 +55,14 @@ def _partition_summaries(sorted_df: DataFrame, group: str) -> list[tuple]:
                 else:
                     last, n_last = value, size
                 rows += size
-        yield pd.DataFrame(
-            {"pid": [pid], "first": [first], "n_first": [n_first], "last": [last], "n_last": [n_last], "rows": [rows]}
-        )
+        if rows:
+            yield pd.DataFrame(
+                {"pid": [pid], "first": [first], "n_first": [n_first], "last": [last], "n_last": [n_last], "rows": [rows]}
+            )
 
     schema = "pid int, first string, n_first long, last string, n_last long, rows long"
     # One row per partition: bounded by the partition count, not by the data.
-    return [tuple(r) for r in sorted_df.select(group).mapInPandas(summarize, schema).collect()]
+    return [tuple(r) for r in sorted_df.select(group, PART).mapInPandas(summarize, schema).collect()]
 
 
 def _offsets(summaries: list[tuple]) -> dict[int, int]:
@@ -93,16 +96,17 @@ def row_number_in_group(
 
     ``order`` must make the order total (end it with a unique column), so the
     numbering is well defined.  The sorted rows are checkpointed to the
-    session's checkpoint folder, so both passes see the same partitions.
+    session's checkpoint folder together with the number of their partition,
+    so the result does not depend on how a caller merges or unions it.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_df = df.repartitionByRange(n, F.col(group), *order).sortWithinPartitions(F.col(group), *order).checkpoint()
+    sorted_df = df.repartitionByRange(n, F.col(group), *order).sortWithinPartitions(F.col(group), *order)
+    sorted_df = sorted_df.withColumn(PART, F.spark_partition_id()).checkpoint()
     offsets = _offsets(_partition_summaries(sorted_df, group))
-    out_schema = T.StructType([*sorted_df.schema.fields, T.StructField(name, T.LongType(), False)])
+    out_schema = T.StructType([*df.schema.fields, T.StructField(name, T.LongType(), False)])
 
     def number(batches):
-        pid = TaskContext.get().partitionId()
         carry_value, carry_count = None, 0
         started = False
         for pdf in batches:
@@ -115,7 +119,7 @@ def row_number_in_group(
             within = pd.Series(1, index=pdf.index).groupby(run_id).cumsum().to_numpy()
             first_value = g.iloc[0]
             if not started:
-                base = offsets.get(pid, 0)
+                base = offsets.get(int(pdf[PART].iloc[0]), 0)
                 started = True
             else:
                 base = carry_count if first_value == carry_value else 0
@@ -124,6 +128,6 @@ def row_number_in_group(
             last_run = run_id == run_id[-1]
             carry_value = g.iloc[-1]
             carry_count = int(within[last_run][-1])
-            yield pdf.assign(**{name: within.astype("int64")})
+            yield pdf.drop(columns=PART).assign(**{name: within.astype("int64")})
 
     return sorted_df.mapInPandas(number, out_schema)

@@ -35,12 +35,12 @@ from heldout.plans.train import (
 )
 from heldout.plans.train import train_model as train
 from heldout.plans.variants import variant_statistics
-from heldout.sources.tables import new_run_dir, read_table, save_table, spread_scan
+from heldout.sources.tables import new_run_dir, read_table, save_table
 from heldout.sources.text import write_text_lines
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, tables_dir, "ngram_lines"))
+    return read_table(spark, tables_dir, "ngram_lines")
 
 
 def corpus_records(spark: SparkSession, tables_dir: str, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -142,7 +142,7 @@ def train_model_as_coded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def record_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_scan(read_table(spark, tables_dir, "seq_pairs"))
+    return read_table(spark, tables_dir, "seq_pairs")
 
 
 def classify_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,6 +236,7 @@ def train_model_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One independent model per corpus, each written to its own folder as sorted text."""
     run = new_run_dir(spark, "train_model_per_corpus")
     model = train(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT, keys=("corpus_id",), work_dir=run)
+    model = save_table(model, f"{run}/model")  # sampling and sorting read it, not the joins behind it
     ordered = sort_model(model, keys=("corpus_id",))
     # Sorted by corpus first, so each task's rows of a corpus are already in
     # order and the per-corpus folders need no further sort.
@@ -287,8 +288,8 @@ def train_model_random_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     counts = save_table(counts, f"{run}/counts")
     stats = statistics_from_counts(counts, run)
-    model = deleted_estimate(stats)
-    return stats.select("ngram", "n_records", "records_half1", "r0", "r1").join(model, "ngram")
+    counted = ("n_records", "records_half1", "r0", "r1")
+    return deleted_estimate(stats, keys=counted).select("ngram", *counted, "probability")
 
 
 # --- approximate summaries -----------------------------------------------------------

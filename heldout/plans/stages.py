@@ -17,8 +17,10 @@ results.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,10 +101,30 @@ def _attempt_dir(spark: SparkSession, stage_dir: str) -> tuple[str | None, str]:
     attempts = [a for a in files.list_children(spark, stage_dir) if a.startswith("attempt-")]
     done = [a for a in attempts if files.is_complete(spark, f"{stage_dir}/{a}/done")]
     committed = f"{stage_dir}/{done[-1]}" if done else None
-    fresh = f"{stage_dir}/attempt-{len(attempts) + 1:04d}"
+    last = max((int(a.removeprefix("attempt-")) for a in attempts), default=0)
+    fresh = f"{stage_dir}/attempt-{last + 1:04d}"
     return committed, fresh
 
 
+def _identity(lines: DataFrame, line_col: str, settings: TrainSettings) -> str:
+    """What a run computes: its settings, and the corpus by its files or, without files, by its content."""
+    corpus = sorted(lines.inputFiles())
+    if not corpus:
+        hashed = F.xxhash64(line_col)
+        corpus = [str(v) for v in lines.agg(F.count("*"), F.bit_xor(hashed), F.sum(hashed % 1_000_000_007)).first()]
+    return json.dumps({"settings": asdict(settings), "corpus": hashlib.sha256("\n".join(corpus).encode()).hexdigest()}, sort_keys=True)
+
+
+def _check_same_run(spark: SparkSession, run_dir: str, identity: str) -> None:
+    """Notes what a new run computes; refuses to resume one that computes something else."""
+    path = f"{run_dir}/identity"
+    if not files.is_complete(spark, path):
+        spark.createDataFrame([(identity,)], "identity string").coalesce(1).write.mode("overwrite").parquet(path)
+    saved = spark.read.parquet(path).first()[0]
+    if saved != identity:
+        raise ValueError(f"{run_dir} holds a run with other settings or another corpus: {saved}, not {identity}")
+
+
 def run_stages(
     lines: DataFrame,
     run_dir: str,
@@ -114,9 +136,11 @@ def run_stages(
 
     ``lines`` is the raw corpus.  A failing stage ends the run; later stages
     do not start.  ``stop_after`` ends the run after that stage, as an
-    operator would stop a job between steps.
+    operator would stop a job between steps.  A folder that holds a run with
+    other settings or another corpus is refused.
     """
     spark = lines.sparkSession
+    _check_same_run(spark, run_dir, _identity(lines, line_col, settings))
     run = StageRun(run_dir)
     outputs: dict[str, DataFrame] = {}
     for stage in STAGES:

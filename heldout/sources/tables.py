@@ -56,17 +56,3 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
 def checkpoint_table(df: DataFrame, path: str) -> DataFrame:
     """Saves a stage's table and reads it back, cutting the lineage there."""
     return save_table(df, path)
-
-
-def spread_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spreads a scan with fewer splits than the cluster has cores over all of them.
-
-    A small table stored as one Parquet row group is read by a single task;
-    a round-robin repartition lets every core parse it.  A large input
-    already has many splits and is returned untouched, so it is never
-    shuffled before its first aggregation.
-    """
-    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -12,8 +12,8 @@ double-counting a message:
 * ``stream_late_rows``: messages without an event time or whose first
   delivery came too late, set aside for review.
 * ``stream_hourly_records``: kept records per corpus and hour of counting,
-  each hour written once, when the watermark shows no message of it can
-  still count.
+  each hour written once, when arrivals are so late that no message of it
+  can still count.
 * ``stream_model_refresh``: the model rebuilt from all counts after each
   batch of arrivals.
 * ``stream_context_answers``: next-word requests answered as they arrive,
@@ -176,48 +176,46 @@ def stream_hourly_records(firsts: DataFrame, out_dir: str, checkpoint_dir: str,
 
     ``firsts`` is the first-delivery stream; a message counts only when its
     first delivery came at most ``max_delay_hours`` after its event time.
-    The watermark trails the latest event time by the same delay, so an
-    on-time message is never dropped, and an hour is written (append mode)
-    once the watermark has passed its end.  Returns the finished query; its
-    last progress holds the watermark for :func:`close_hourly_records`.
+    Arrival times are the clock: once one lies ``max_delay_hours`` past the end
+    of an hour, nothing of that hour can still count, and it is written.  A
+    message dated ahead of its arrival therefore closes nothing early.
+
+    Every batch keeps its own partial sums in a folder of its own, so a batch
+    replayed after a stop counts once.  :func:`close_hourly_records` writes the
+    hours that are open when the feed ends.
     """
-    on_time = _on_time(firsts, max_delay_hours).withWatermark("emitted_at", f"{max_delay_hours} hours")
-    hourly = _hourly(on_time)
-    writer = (
-        hourly.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/hours")
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    return run_available(writer)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        part = _hourly(_on_time(batch, max_delay_hours))
+        part.write.mode("overwrite").parquet(f"{out_dir}/hour-parts/batch={batch_id}")
+        clock = batch.agg(F.max("received_at")).first()[0]
+        if clock is not None:
+            _write_closed_hours(batch.sparkSession, out_dir, batch_id, F.lit(clock) - F.make_interval(hours=F.lit(max_delay_hours + 1)))
 
-def close_hourly_records(firsts: DataFrame, out_dir: str, watermark: str | None, max_delay_hours: int = 6) -> None:
-    """Writes the hours still open when a bounded feed has ended.
+    return run_available(firsts.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir))
 
-    ``firsts`` is the first-delivery table read as a batch and ``watermark``
-    the stream's last watermark: only hours ending after it are computed (a
-    filter on ``emitted_at`` that reaches the file scan), and only those not
-    already written are appended, so closing twice changes nothing.
-    """
-    spark = firsts.sparkSession
-    start = F.to_timestamp(F.lit(watermark or "1970-01-01T00:00:00.000Z")) - F.expr("INTERVAL 1 HOUR")
-    tail = _on_time(firsts.where(F.col("emitted_at") > start), max_delay_hours)
-    open_hours = _hourly(tail).where(F.col("hour") > start)
-    written = hourly_records(spark, out_dir)
-    missing = open_hours.join(written.select("corpus_id", "hour"), ["corpus_id", "hour"], "left_anti")
-    missing.write.mode("append").parquet(f"{out_dir}/closed")
+
+def _write_closed_hours(spark: SparkSession, out_dir: str, batch_id: int, last_hour) -> None:
+    """Writes the hours starting at or before ``last_hour`` that no other batch has written."""
+    due = spark.read.parquet(f"{out_dir}/hour-parts").where(F.col("hour") <= last_hour)
+    due = due.groupBy("corpus_id", "hour").agg(F.sum("records").alias("records"), F.sum("occurrences").alias("occurrences"))
+    if files.exists(spark, f"{out_dir}/hours"):
+        written = spark.read.parquet(f"{out_dir}/hours").where(F.col("batch") != batch_id)
+        due = due.join(written.select("corpus_id", "hour"), ["corpus_id", "hour"], "left_anti")
+    due.write.mode("overwrite").parquet(f"{out_dir}/hours/batch={batch_id}")
+
+
+def close_hourly_records(spark: SparkSession, out_dir: str) -> None:
+    """Writes the hours still open when a bounded feed has ended; closing twice changes nothing."""
+    if files.exists(spark, f"{out_dir}/hour-parts"):
+        _write_closed_hours(spark, out_dir, -1, F.lit("9999-12-31").cast("timestamp"))
 
 
 def hourly_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """All hours written so far, by the stream and by closing."""
-    parts = [spark.read.parquet(f"{out_dir}/{p}") for p in ("hours", "closed") if files.exists(spark, f"{out_dir}/{p}")]
-    if not parts:
+    if not files.exists(spark, f"{out_dir}/hours"):
         return spark.createDataFrame([], "corpus_id long, hour timestamp, records long, occurrences long")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return spark.read.parquet(f"{out_dir}/hours").drop("batch")
 
 
 # --- model refresh -------------------------------------------------------------------

@@ -43,6 +43,15 @@ def test_matches_window_on_many_partitions(spark):
     assert ours == {r.ngram: r.rank for r in window.collect()}
 
 
+def test_numbers_survive_merged_partitions_and_unions(spark):
+    df = spark.range(5000).select((F.col("id") % 3).cast("string").alias("context"), F.format_string("n%05d", "id").alias("ngram"))
+    ranked = row_number_in_group(df, "context", [F.col("ngram")], partitions=32)
+    want = sorted(map(tuple, ranked.collect()))
+    assert sorted(map(tuple, ranked.coalesce(1).collect())) == want
+    assert sorted(map(tuple, spark.createDataFrame([], ranked.schema).union(ranked).collect())) == want
+    assert [r[2] for r in want if r[0] == "0"] == list(range(1, 1668))
+
+
 def test_empty_input(spark):
     df = spark.createDataFrame([], "context string, ngram string, probability double")
     assert row_number_in_group(df, "context", [F.col("ngram")]).collect() == []

@@ -1,6 +1,9 @@
 """Saved stages: resuming after a stop, partial outputs, and the record-file run."""
 
 import os
+from dataclasses import replace
+
+import pytest
 
 from heldout.operators.model import sort_model
 from heldout.operators.records import parse_records
@@ -96,3 +99,13 @@ def test_sequence_lines_round_trip(spark, scratch):
         path = os.path.join(scratch, f"records-{codec is None}")
         write_sequence_file(spark, values, path, codec)
         assert sorted(r.value for r in read_sequence_lines(spark, path).collect()) == sorted(values)
+
+
+def test_another_run_is_not_resumed(spark, scratch):
+    run_dir = os.path.join(scratch, "run")
+    S.run_stages(lines_df(spark), run_dir, stop_after="counts")
+    with pytest.raises(ValueError, match="other settings or another corpus"):
+        S.run_stages(lines_df(spark), run_dir, replace(S.DEFAULT, seed=7))
+    with pytest.raises(ValueError, match="other settings or another corpus"):
+        S.run_stages(lines_df(spark, LINES[1:]), run_dir)
+    assert S.run_stages(lines_df(spark), run_dir).reused == ["counts"]

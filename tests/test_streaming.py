@@ -84,25 +84,39 @@ def test_fold_counts_match_a_batch_count_across_restarts(spark, scratch, landed)
 
 def test_late_rows_and_hours(spark, scratch, landed):
     landing, land_next = landed
-    queries = []
     for _ in ARRIVALS:
         land_next()
         S.stream_first_deliveries(read_feed_stream(spark, landing), scratch, os.path.join(scratch, "ck1"))
         S.stream_late_rows(S.read_first_deliveries(spark, scratch), scratch, os.path.join(scratch, "ck2"))
-        queries.append(S.stream_hourly_records(S.read_first_deliveries(spark, scratch), scratch, os.path.join(scratch, "ck3")))
+        S.stream_hourly_records(S.read_first_deliveries(spark, scratch), scratch, os.path.join(scratch, "ck3"))
     late = {r.feed_id: r.reason for r in S.late_rows(spark, scratch).collect()}
     assert late == {4: "no_event_time", 6: "late"}
-    # Before closing only hours behind the watermark are written.
+    # Before closing only hours that nothing can still join are written.
     before = {(r.corpus_id, r.hour) for r in S.hourly_records(spark, scratch).collect()}
-    assert (2, t(15)) not in before
-    watermark = queries[-1].lastProgress["eventTime"].get("watermark")
-    firsts = spark.read.parquet(os.path.join(scratch, "first"))
-    S.close_hourly_records(firsts, scratch, watermark)
-    S.close_hourly_records(firsts, scratch, watermark)  # closing twice adds nothing
+    assert before == {(1, t(0)), (2, t(8))}
+    S.close_hourly_records(spark, scratch)
+    S.close_hourly_records(spark, scratch)  # closing twice adds nothing
     hours = sorted((r.corpus_id, r.hour, r.records, r.occurrences) for r in S.hourly_records(spark, scratch).collect())
     assert hours == [(1, t(0), 3, 6), (2, t(8), 1, 1), (2, t(15), 1, 2)]
 
 
+def test_message_dated_ahead_removes_no_other(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    line = "a b c\t1990\t1"
+    for rows in (
+        [(1, 1, line, t(0), t(0, 1)), (2, 1, line, t(50), t(0, 2))],
+        [(3, 1, line, t(1), t(1, 1)), (4, 1, line, t(0, 59), t(6, 58))],
+        [(5, 1, line, t(9), t(9, 1))],
+    ):
+        spark.createDataFrame(rows, FEED_SCHEMA).write.mode("append").parquet(landing)
+        for _ in range(2):  # the second run finds nothing new
+            S.stream_first_deliveries(read_feed_stream(spark, landing), scratch, os.path.join(scratch, "ck1"))
+            S.stream_hourly_records(S.read_first_deliveries(spark, scratch), scratch, os.path.join(scratch, "ck2"))
+    S.close_hourly_records(spark, scratch)
+    hours = sorted((r.hour, r.records) for r in S.hourly_records(spark, scratch).collect())
+    assert hours == [(t(0), 2), (t(1), 1), (t(9), 1), (t(50), 1)]
+
+
 def test_shard_stream_counts_each_file_once_and_fails_on_bad_counts(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(os.path.join(landing, "g1"))
