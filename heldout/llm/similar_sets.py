@@ -16,6 +16,10 @@ answers, so only what they leave open is compared.
    are paired, blocks that cannot reach the threshold are skipped, and the
    members of the rest are compared.
 
+Before a pair's whole sets are fetched, their parity sketches are compared.
+These are a small part of the sets' size and rule out nearly all pairs that
+share a shingle by chance, without ever ruling out a link.
+
 Nothing is capped: a posting list is never gathered in one place, and every
 pair that could join two groups is compared exactly.
 """
@@ -68,7 +72,8 @@ def similar_components(
     lists = save_table(_shared_lists(sets, classes), f"{run_dir}/lists")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        pairs = save_table(pairs.where("a <> b").distinct(), f"{run_dir}/{name}-pairs")
+        pairs = save_table(pairs.where("a <> b").distinct(), f"{run_dir}/{name}-candidates")
+        pairs = save_table(_near_by_parity(pairs, sets, threshold).distinct(), f"{run_dir}/{name}-pairs")
         members = _member_sets(texts, pairs, width, f"{run_dir}/{name}-members")
         return save_table(_linked(pairs, members, threshold), f"{run_dir}/{name}-links")
 
@@ -107,7 +112,7 @@ def _classes_of_one_id(sets: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _indexed_sets(texts: DataFrame, threshold: Fraction, width: int, cells: int) -> DataFrame:
-    """``id, n, digest, tokens``: each set's size, identity and indexed shingles, rarest first."""
+    """``id, n, digest, parity, tokens``: each set's size, identity, sketch and indexed shingles, rarest first."""
     context = texts.sparkSession.sparkContext
     levels = context.broadcast(_frequency_levels(texts, width, cells))
     shift = np.uint64(64 - (cells.bit_length() - 1))
@@ -115,7 +120,7 @@ def _indexed_sets(texts: DataFrame, threshold: Fraction, width: int, cells: int)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, tokens = [], [], []
+            sizes, digests, sketches, tokens = [], [], [], []
             for data in text_bytes(batch.column("text")):
                 shingles = shingle_set(word_hashes(data), width)
                 n = len(shingles)
@@ -123,6 +128,7 @@ def _indexed_sets(texts: DataFrame, threshold: Fraction, width: int, cells: int)
                 order = np.lexsort((shingles, levels.value[shingles >> shift]))[:kept]
                 sizes.append(n)
                 digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
+                sketches.append(_parity_sketch(shingles))
                 tokens.append(shingles[order].view(np.int64))
             ends = np.cumsum([0, *map(len, tokens)], dtype=np.int32)
             values = np.concatenate([np.empty(0, np.int64), *tokens])
@@ -131,13 +137,52 @@ def _indexed_sets(texts: DataFrame, threshold: Fraction, width: int, cells: int)
                     batch.column("id"),
                     pa.array(sizes, pa.int64()),
                     pa.array(digests, pa.binary()),
+                    pa.array(sketches, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(values)),
                 ],
-                names=["id", "n", "digest", "tokens"],
+                names=["id", "n", "digest", "parity", "tokens"],
             )
 
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(index, f"id {kind}, n long, digest binary, tokens array<long>")
+    return texts.mapInArrow(index, f"id {kind}, n long, digest binary, parity binary, tokens array<long>")
+
+
+def _parity_sketch(shingles: np.ndarray) -> bytes:
+    """One bit per hash cell: whether it holds an odd number of the shingles.
+
+    There are at least as many cells as shingles, and always a power of two,
+    so that sketches of different sizes can be folded to the smaller one.
+    """
+    cells = max(64, 1 << (len(shingles) - 1).bit_length()) if len(shingles) else 64
+    held = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((held & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _odd_cells(first: bytes, second: bytes) -> int:
+    """In how many cells two sketches differ; never more than the shingles that only one set has."""
+    a, b = sorted((np.frombuffer(first, np.uint8), np.frombuffer(second, np.uint8)), key=len)
+    folded = np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)
+    return int(np.bitwise_count(a ^ folded).sum())
+
+
+def _near_by_parity(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs ``a, b`` that their sketches do not rule out.
+
+    Sets that reach the threshold differ in at most ``(1 - t) / (1 + t)`` of
+    their joint size.
+    """
+    up, down = threshold.numerator, threshold.denominator
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("parity_a", "parity_b", "size")), strict=True)
+            kept = [_odd_cells(a, b) * (up + down) <= size * (down - up) for a, b, size in rows]
+            yield batch.filter(pa.array(kept, pa.bool_())).select(["a", "b"])
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    side = lambda end: sets.where("n > 0").select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("parity").alias(f"parity_{end}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    return both.select("a", "b", "parity_a", "parity_b", (F.col("n_a") + F.col("n_b")).alias("size")).mapInArrow(near, f"a {kind}, b {kind}")
 
 
 def _frequency_levels(texts: DataFrame, width: int, cells: int) -> np.ndarray:

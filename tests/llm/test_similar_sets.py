@@ -3,7 +3,9 @@
 import random
 from fractions import Fraction
 
-from heldout.llm.similar_sets import similar_components
+import numpy as np
+
+from heldout.llm.similar_sets import _odd_cells, _parity_sketch, similar_components
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -68,6 +70,17 @@ def test_equals_brute_force_with_many_loose_links(spark):
     assert run(spark, rows, Fraction(6, 10), 2) == brute_force(rows, Fraction(6, 10), 2)
 
 
+def test_sketches_never_differ_in_more_cells_than_the_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    for _ in range(300):
+        a, b, both = (rng.integers(0, 1 << 63, rng.integers(0, 400), dtype=np.uint64) for _ in range(3))
+        first, second = np.unique(np.append(a, both)), np.unique(np.append(b, both))
+        apart = len(np.setxor1d(first, second))
+        assert _odd_cells(_parity_sketch(first), _parity_sketch(second)) <= apart
+    unrelated = [_parity_sketch(rng.integers(0, 1 << 63, 1000, dtype=np.uint64)) for _ in range(2)]
+    assert _odd_cells(*unrelated) > 0.4 * 1000
+
+
 def test_odd_rows_extra_columns_and_repeated_ids(spark):
     rows = [(1, "a b c d", 5, b"x"), (2, "a b c d", 6, None), (2, "p q r s", 6, None), (3, "p q r s", 7, None),
             (None, "p q r s", 8, None), (None, "alone here", 9, None), (4, None, 1, None)]
