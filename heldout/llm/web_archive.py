@@ -1,9 +1,10 @@
-"""WARC archives with an index written first and ranged reads through it.
+"""WARC archives with an index, and ranged reads through it.
 
-Pages are dealt to archives of a bounded size.  The index gives every record's
-archive, offset, length, URL and digest before anything is written.  Reading
-sorts the wanted records by place, joins neighbouring ranges and fetches each
-joined range with one read.
+Every task writes its pages to archives of a bounded size, each record
+compressed by itself, and returns the index: archive, offset, length, URL and
+digest of each record.  The payloads are never shuffled.  Reading sorts the
+wanted records by place, joins neighbouring ranges and fetches each joined
+range with one read.
 
 Of pages with equal payloads one is stored whole, the others revisit it.
 """
@@ -11,20 +12,25 @@ Of pages with equal payloads one is stored whole, the others revisit it.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.llm.sizes import broadcast_if_small
+from heldout.sources.files import qualified
 from heldout.sources.tables import new_run_dir, read_table, save_table
 
 ARCHIVE_BYTES = 64 << 20
-READ_BYTES = 8 << 20
+READ_BYTES = 2 << 20
+TASK_BYTES = 16 << 20
 GAP_BYTES = 64 << 10
+COMPRESSION = 4
 END = "\r\n\r\n"
 HEX32, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -76,31 +82,54 @@ def write_archives(pages: DataFrame, path: str, smallest_revisit: int = 0) -> Da
     ``smallest_revisit`` bytes are stored once, by the largest ``page_id`` that
     has them.  Rows with a null id revisit any page with an id and the same
     payload.  Repeated rows get a record each.
+
+    A task that is repeated writes new archives.  The index names only those
+    of the attempts that counted; nothing reads the others.
     """
     records = archive_records(pages, smallest_revisit, path)
-    total = pages.agg(F.sum(F.octet_length("html") + 600)).first()[0] or 0
-    archives = -(-total // ARCHIVE_BYTES) or 1
-    spread = F.pmod(F.xxhash64("page_id", "digest"), F.lit(archives)).cast("int")
-    records = records.withColumn("archive", spread)
-    order = ["archive", "page_id", "digest", "url"]
-    sizes = records.select(*order, (F.octet_length("record") + len(END)).cast("long").alias("length"))
-    index = save_table(sizes.selectExpr(
-        "*", "sum(length) OVER (PARTITION BY archive ORDER BY page_id, digest, url ROWS UNBOUNDED PRECEDING) - length AS start"
-    ), f"{path}/index")
-    (
-        records.repartition("archive").sortWithinPartitions(*order).select("archive", "record")
-        .write.option("lineSep", END).partitionBy("archive").text(f"{path}/warc")
+    folder = qualified(pages.sparkSession, f"{path}/warc")
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _file_system(folder)
+        system.create_dir(root, recursive=True)
+        attempt, number, file, at = TaskContext.get().taskAttemptId(), 0, None, 0
+        try:
+            for batch in batches:
+                archives, starts, lengths = [], [], []
+                for record in batch.column("record"):
+                    member = gzip.compress(record.as_py().encode() + END.encode(), COMPRESSION, mtime=0)
+                    if file is None or at >= ARCHIVE_BYTES:
+                        if file is not None:
+                            file.close()
+                        name, number, at = f"{attempt:09d}-{number:05d}.warc.gz", number + 1, 0
+                        file = system.open_output_stream(f"{root}/{name}", compression=None)
+                    file.write(member)
+                    archives.append(name)
+                    starts.append(at)
+                    lengths.append(len(member))
+                    at += len(member)
+                places = [pa.array(archives, pa.string()), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64())]
+                yield pa.record_batch(
+                    [*(batch.column(c) for c in ("page_id", "url", "digest")), *places],
+                    names=["page_id", "url", "digest", "archive", "start", "length"],
+                )
+        finally:
+            if file is not None:
+                file.close()
+
+    kind = pages.schema["page_id"].dataType.simpleString()
+    index = records.select("page_id", "url", "digest", "record").mapInArrow(
+        write, f"page_id {kind}, url string, digest string, archive string, start long, length long"
     )
-    return index
+    return save_table(index, f"{path}/index")
 
 
-def _open(path: str):
-    """The file at a URI that Spark wrote, for ranged reads from a task."""
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI in Spark's form, for use inside a task."""
     for spark_form, plain in (("file:/", "/"), ("s3a://", "s3://")):
-        if path.startswith(spark_form):
-            path = plain + path.removeprefix(spark_form).lstrip("/" if plain == "/" else "")
-    system, name = fs.FileSystem.from_uri(path)
-    return system.open_input_file(name)
+        if uri.startswith(spark_form):
+            uri = plain + uri.removeprefix(spark_form).lstrip("/" if plain == "/" else "")
+    return fs.FileSystem.from_uri(uri)
 
 
 def parse_record(record: bytes) -> tuple[int, str, str, str | None]:
@@ -122,29 +151,30 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
 
     Returns ``page_id, url, record``.
     """
-    files = index.sparkSession.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{path}/warc")
-    files = broadcast_if_small(save_table(files.select("archive", "path"), f"{new_run_dir(index.sparkSession, 'archive-files')}/files"))
-    wanted = index.join(files, "archive").select("page_id", "url", "path", "start", "length")
-    wanted = wanted.repartitionByRange("path", "start").sortWithinPartitions("path", "start")
+    folder = qualified(index.sparkSession, f"{path}/warc")
+    tasks = 1 + (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    wanted = index.select("page_id", "url", "archive", "start", "length")
+    wanted = wanted.repartitionByRange(tasks, "archive", "start").sortWithinPartitions("archive", "start")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = _file_system(folder)
         opened, file = None, None
         for batch in batches:
-            paths, starts, lengths = (batch.column(c).to_pylist() for c in ("path", "start", "length"))
+            archives, starts, lengths = (batch.column(c).to_pylist() for c in ("archive", "start", "length"))
             first = 0
-            while first < len(paths):
+            while first < len(archives):
                 last = first
                 while (
-                    last + 1 < len(paths) and paths[last + 1] == paths[first]
+                    last + 1 < len(archives) and archives[last + 1] == archives[first]
                     and starts[last + 1] - starts[last] - lengths[last] <= GAP_BYTES
                     and starts[last + 1] + lengths[last + 1] - starts[first] <= READ_BYTES
                 ):
                     last += 1
-                if paths[first] != opened:
-                    opened, file = paths[first], _open(paths[first])
+                if archives[first] != opened:
+                    opened, file = archives[first], system.open_input_file(f"{root}/{archives[first]}")
                 data = memoryview(file.read_at(starts[last] + lengths[last] - starts[first], starts[first]))
                 places = [starts[i] - starts[first] for i in range(first, last + 1)]
-                rows = [bytes(data[at : at + lengths[first + i]]) for i, at in enumerate(places)]
+                rows = [gzip.decompress(data[at : at + lengths[first + i]]) for i, at in enumerate(places)]
                 part = batch.slice(first, last + 1 - first)
                 yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(rows, pa.binary())], names=["page_id", "url", "record"])
                 first = last + 1
