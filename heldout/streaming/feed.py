@@ -22,6 +22,7 @@ double-counting a message:
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -280,21 +281,27 @@ def stream_context_answers(requests: DataFrame, table: CountsTable, models_dir:
 
     ``table`` holds per-corpus counts kept current by the feed (see
     :func:`stream_model_refresh`); answers go to ``out_dir/answers`` with the
-    batch id, and a replayed batch gives the same answers again.
+    batch id and the attempt.  A replayed batch may meet a newer model;
+    :func:`context_answers` then takes all answers to a request from the later
+    attempt, so they never mix two models.
     """
     from heldout.plans.jobs import answer_requests
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         model = current_model(table, models_dir)
-        work = f"{out_dir}/work/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        answers = answer_requests(model, batch, work)
+        attempt = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        answers = answer_requests(model, batch, f"{out_dir}/work/{batch_id:09d}-{attempt}")
+        answers = answers.withColumn("attempt", F.lit(attempt))
         append_changes(f"{out_dir}/answers")(answers, batch_id)
 
     run_available(requests.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir))
 
 
 def context_answers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every request's answers, all from the last attempt that answered it."""
     path = f"{out_dir}/answers"
     if not files.exists(spark, path):
         return spark.createDataFrame([], "query_id long, rank int, word string, ngram string, probability double")
-    return latest(spark, path, ("query_id", "rank"), ("word", "ngram", "probability"))
+    answers = spark.read.parquet(path).withColumn("given", F.struct("batch_id", "attempt"))
+    last = answers.groupBy("query_id").agg(F.max("given").alias("given"))
+    return answers.join(last, ["query_id", "given"]).select("query_id", "rank", "word", "ngram", "probability").distinct()

@@ -60,3 +60,19 @@ def test_answers_use_the_latest_per_corpus_model(spark, scratch):
     # Corpus 2, context "x y": both words, fewer than the five asked for.
     corpus2 = sorted(((p, n) for (c, n), p in model.items() if c == 2), key=lambda x: (-x[0], x[1]))
     assert [a[3] for a in answers if a[0] == 101] == [n for _, n in corpus2]
+
+
+def test_replayed_answers_come_from_one_model(spark, scratch):
+    table = CountsTable(spark, os.path.join(scratch, "counts"), keys=("corpus_id",))
+    table.create(fold_counts(assign_folds(parse_records(base_lines(spark), carry=("corpus_id",))), ("corpus_id",)))
+    requests, models = os.path.join(scratch, "requests"), os.path.join(scratch, "models")
+    spark.createDataFrame([(100, 1, "a b", 9, T)], REQUEST_SCHEMA).write.parquet(requests)
+    # A new checkpoint folder makes the second run repeat batch 0, as after a stop before its commit.
+    for attempt in ("first", "second"):
+        S.stream_context_answers(read_request_stream(spark, requests), table, models, scratch, os.path.join(scratch, attempt))
+        if attempt == "first":
+            table.merge(spark.createDataFrame(FEEDS[1], FEED_SCHEMA))
+    got = {r.ngram: r.probability for r in S.context_answers(spark, scratch).collect()}
+    model = S.current_model(table, models).where("corpus_id = 1 AND context = 'a b'").collect()
+    assert got == {r.ngram: r.probability for r in model} and len(got) == 4
+    assert S.context_answers(spark, scratch).count() == 4
