@@ -55,7 +55,8 @@ class CountsTable:
 
     def _next(self) -> str:
         names = [n for n in files.list_children(self.spark, self.root) if n.startswith("v-")]
-        return f"{self.root}/v-{len(names) + 1:06d}"
+        last = max((int(n.removeprefix("v-")) for n in names), default=0)
+        return f"{self.root}/v-{last + 1:06d}"
 
     def current(self) -> str | None:
         done = self._versions()

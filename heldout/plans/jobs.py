@@ -16,7 +16,7 @@ from heldout.functions.folds import fold_of
 from heldout.operators import counts as C
 from heldout.operators import quality as Q
 from heldout.operators import records as R
-from heldout.operators.model import deleted_estimate, model_text_lines, probability, sort_model, split_context, text_line
+from heldout.operators.model import deleted_estimate, model_text_lines, probability, sort_model, split_context
 from heldout.operators.ranking import context_summary as summary
 from heldout.operators.ranking import top_k_in_context
 from heldout.operators.sketches import count_quantiles, distinct_trigrams, top_contexts
@@ -36,7 +36,7 @@ from heldout.plans.train import (
 from heldout.plans.train import train_model as train
 from heldout.plans.variants import variant_statistics
 from heldout.sources.tables import new_run_dir, read_table, save_table
-from heldout.sources.text import write_text_lines
+from heldout.sources.text import write_model_text, write_text_lines
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,14 +238,7 @@ def train_model_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT, keys=("corpus_id",), work_dir=run)
     model = save_table(model, f"{run}/model")  # sampling and sorting read it, not the joins behind it
     ordered = sort_model(model, keys=("corpus_id",))
-    # Sorted by corpus first, so each task's rows of a corpus are already in
-    # order and the per-corpus folders need no further sort.
-    (
-        ordered.select("corpus_id", text_line(F.col("context"), F.col("word"), F.col("probability")).alias("value"))
-        .write.mode("errorifexists")
-        .partitionBy("corpus_id")
-        .text(f"{run}/text")
-    )
+    write_model_text(ordered, f"{run}/text", ("corpus_id",))
     return ordered.select("corpus_id", "ngram", "context", "word", "probability")
 
 

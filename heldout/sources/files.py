@@ -1,4 +1,4 @@
-"""Small file-system queries through Hadoop's FileSystem, so any URI works."""
+"""Small file-system operations through Hadoop's FileSystem, so any URI works."""
 
 from __future__ import annotations
 
@@ -17,6 +17,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    fs, hpath = _fs_and_path(spark, path)
+    fs.mkdirs(hpath)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Gives a folder a new name that is not taken, in a folder that exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.rename(hpath, _fs_and_path(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as a full URI, for readers that do not know Spark's default file system."""
     fs, hpath = _fs_and_path(spark, path)

@@ -5,7 +5,7 @@ checkpoint folder and can be stopped and started again without losing or
 double-counting a message:
 
 * ``stream_first_deliveries``: the earliest delivery of every message,
-  written once (streaming state remembers every message id, however late a
+  written once (streaming state remembers every message, however late a
   redelivery comes); the jobs below read this deduplicated stream.
 * ``stream_fold_counts``: per-trigram half counts, each message counted at
   its first delivery.
@@ -30,16 +30,15 @@ from pyspark.sql import functions as F
 
 from heldout.functions.folds import DEFAULT_SEED
 from heldout.operators.counts import fold_counts
-from heldout.operators.model import deleted_estimate, model_text_lines, sort_model, split_context
+from heldout.operators.model import deleted_estimate, sort_model, split_context
 from heldout.operators.records import assign_folds, parse_records
 from heldout.plans.feed import CountsTable
 from heldout.plans.train import DEFAULT, statistics_from_counts
 from heldout.sources import files
 from heldout.sources.tables import save_table
-from heldout.sources.text import write_text_lines
+from heldout.sources.text import write_model_text
 from heldout.streaming.changes import append_changes, latest, run_available
 from heldout.streaming.sources import FEED_SCHEMA
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 COUNT_VALUES = ("r0", "r1", "n_records")
 
@@ -50,50 +49,43 @@ COUNT_VALUES = ("r0", "r1", "n_records")
 def stream_first_deliveries(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Writes the earliest delivery of every message once, to ``out_dir/first``.
 
-    The state keeps one flag per message id, so a redelivery is dropped
-    however late it comes; within a micro-batch the earliest delivery wins.
-    The file sink commits each batch once, so downstream streams read every
-    message exactly once (:func:`read_first_deliveries`).
+    The state keeps each message's earliest delivery and the times of the first
+    and last batch that brought it.  A message is written by the batch after
+    which the two are equal, which is the first; a redelivery is dropped
+    however late it comes.  Copies are reduced before they are shuffled.
+
+    A batch appears in ``first`` as a whole, and a batch replayed after a stop
+    finds itself there, so downstream streams read every message exactly once
+    (:func:`read_first_deliveries`).
     """
-    def keep_first(key, batches, state):
-        """Emits the earliest delivery of a message id never seen before.
-
-        The deliveries arrive in Arrow-sized chunks; only the earliest row so
-        far is kept, so memory stays at one chunk however many copies a
-        message has.
-        """
-        if state.exists:
-            return
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[[pdf["received_at"].idxmin()]]
-            if best is None or row["received_at"].iloc[0] < best["received_at"].iloc[0]:
-                best = row
-        if best is not None:
-            state.update((True,))
-            yield best
-
-    firsts = feed.groupBy("feed_id").applyInPandasWithState(
-        keep_first,
-        outputStructType=FEED_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = (
-        firsts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/first")
-        .option("checkpointLocation", checkpoint_dir)
+    spark = feed.sparkSession
+    values = [c for c in feed.columns if c != "feed_id"]
+    firsts = (
+        feed.withColumn("batch_time", F.current_timestamp())
+        .groupBy("feed_id")
+        .agg(
+            F.min_by(F.struct(*values), "received_at").alias("first"),
+            F.min("batch_time").alias("first_batch"),
+            F.max("batch_time").alias("last_batch"),
+        )
+        .where("first_batch = last_batch")
+        .select("feed_id", *(F.col(f"first.{c}").alias(c) for c in values))
     )
-    run_available(writer)
+    files.make_dir(spark, f"{out_dir}/first")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch is computed in full too, as its state must be saved.
+        written, target = f"{out_dir}/first-attempts/{batch_id}-{uuid.uuid4().hex[:12]}", f"{out_dir}/first/batch={batch_id}"
+        batch.write.parquet(written)
+        if not files.exists(spark, target):
+            files.rename(spark, written, target)
+
+    run_available(firsts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint_dir))
 
 
 def read_first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The first-delivery table as a stream, in the order its batches were written."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(f"{out_dir}/first")
+    """The first-delivery table as a stream."""
+    return spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{out_dir}/first")
 
 
 # --- half counts ---------------------------------------------------------------------
@@ -244,7 +236,7 @@ def refresh_model(table: CountsTable, out_dir: str, write_text: bool = True) ->
     stats = statistics_from_counts(table.counts(), attempt, table.keys)
     model = save_table(split_context(deleted_estimate(stats, keys=table.keys)), f"{attempt}/model")
     if write_text:
-        write_text_lines(model_text_lines(sort_model(model.drop("context", "word"), table.keys)), f"{attempt}/text")
+        write_model_text(sort_model(model.drop("context", "word"), table.keys), f"{attempt}/text", table.keys)
     spark.createDataFrame([], "done string").write.parquet(f"{attempt}/done")
     return attempt
 

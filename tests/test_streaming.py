@@ -67,6 +67,20 @@ def test_first_deliveries_keep_the_earliest(spark, scratch, landed):
     assert firsts[5].emitted_at == t(0, 30)
 
 
+def test_replayed_batch_delivers_each_message_once(spark, scratch, landed):
+    landing, land_next = landed
+    checkpoint = os.path.join(scratch, "ck")
+    land_next()
+    S.stream_first_deliveries(read_feed_stream(spark, landing), scratch, checkpoint)
+    # A stop after the batch was written and before it was noted as done.
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    land_next()
+    S.stream_first_deliveries(read_feed_stream(spark, landing), scratch, checkpoint)
+    firsts = spark.read.parquet(os.path.join(scratch, "first"))
+    assert sorted(r.feed_id for r in firsts.collect()) == [1, 2, 3, 4, 5, 6, 7, 8]
+
+
 def test_fold_counts_match_a_batch_count_across_restarts(spark, scratch, landed):
     landing, land_next = landed
     for _ in ARRIVALS:
