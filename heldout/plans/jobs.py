@@ -25,11 +25,9 @@ from heldout.plans import stages as S
 from heldout.plans.feed import CountsTable, feed_records, one_delivery
 from heldout.plans.train import (
     AS_CODED,
-    BROADCAST_MAX_ROWS,
     DEFAULT,
     TrainSettings,
     count_halves,
-    small_enough_to_broadcast,
     statistics_from_counts,
     train_statistics,
 )
@@ -361,9 +359,10 @@ def lookup_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_requests(model: DataFrame, requests: DataFrame, run_dir: str) -> DataFrame:
     """Ranked next words for each (query_id, corpus_id, context, top_k) request.
 
-    Only requested contexts are ranked, each to the largest ``top_k`` asked;
-    the ranked table is then joined back to the requests, broadcast when its
-    counted size allows.
+    Only requested contexts are ranked, each to the largest ``top_k`` asked of
+    any; each context then keeps what its own largest request needs, and is
+    joined back to the requests.  Contexts and words are free text, so the
+    joins carry no broadcast hint: Spark decides by their bytes.
     """
     keys = ["corpus_id", "context"]
     valid = requests.where(F.col("context").isNotNull() & (F.col("top_k") > 0)).select("query_id", *keys, "top_k")
@@ -373,11 +372,10 @@ def answer_requests(model: DataFrame, requests: DataFrame, run_dir: str) -> Data
         return valid.select(
             "query_id", F.lit(0).alias("rank"), F.lit("").alias("word"), F.lit("").alias("ngram"), F.lit(0.0).alias("probability")
         ).limit(0)
-    wanted_side = F.broadcast(wanted) if small_enough_to_broadcast(wanted) else wanted
-    candidates = model.join(wanted_side, keys, "left_semi")
-    top = save_table(top_k_in_context(candidates, int(kmax), keys=keys), f"{run_dir}/ranked")
-    top_side = F.broadcast(top) if small_enough_to_broadcast(top, BROADCAST_MAX_ROWS) else top
-    answers = valid.join(top_side, keys).where(F.col("rank") <= F.col("top_k"))
+    candidates = model.join(wanted, keys)
+    top = top_k_in_context(candidates, int(kmax), keys=keys).where("rank <= kmax").drop("kmax")
+    top = save_table(top, f"{run_dir}/ranked")
+    answers = valid.join(top, keys).where(F.col("rank") <= F.col("top_k"))
     return answers.select("query_id", F.col("rank").cast("int").alias("rank"), "word", "ngram", "probability")
 
 
