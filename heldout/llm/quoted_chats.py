@@ -1,9 +1,11 @@
 """Conversations in reply order, rebuilt from the passages that messages quote.
 
-Quoted lines start with one ``>`` per level.  Every paragraph is normalised and
-hashed, quoted ones by level.  A message replies to the earlier message of its
-conversation that first wrote what it quotes at level one.  Messages are then
-ordered by their chain of replies and written without their quotes.
+Quoted lines start with one ``>`` per level.  Every paragraph, line and sentence
+is normalised and hashed with its level, so that a quote may be any part of a
+message.  A message replies to the earlier message of its conversation that
+first wrote what it quotes at level one; deeper levels decide where that one is
+not known.  Messages are then ordered by their chain of replies and written
+without their quotes.
 """
 
 from __future__ import annotations
@@ -16,20 +18,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heldout.llm.sizes import broadcast_if_small
 from heldout.sources.tables import new_run_dir, read_table, save_table
 
 QUOTE = re.compile(r"^(?:[ \t]*>)+")
+QUOTED_LINE = r"(?:^|\n)[ \t]*>"
 INTRODUCTION = re.compile(r"^.{0,200}(wrote|writes|schrieb|escribió|a écrit)\s*:\s*$")
+SENTENCE_END = re.compile(r"(?:(?<=[.!?…])|(?<=[.!?…][\"'”’»)\]])) |(?<=[。！？])")
+WORD = re.compile(r"[^\W\d_]{2}")
 
 
-def split_quotes(text: str) -> tuple[str, dict[int, list[str]]]:
-    """A message without its quotes, and the normalised paragraphs of every quote level, 0 being its own."""
+def split_lines(text: str) -> tuple[str, dict[int, list[list[str]]]]:
+    """A message without its quotes, and the paragraphs of every quote level as normalised lines, 0 being its own."""
     own, paragraphs, level, current = [], {}, None, []
 
     def close():
-        words = " ".join(" ".join(current).split()).casefold()
-        if words:
-            paragraphs.setdefault(level, []).append(words)
+        lines = [words for line in current if (words := " ".join(line.split()).casefold())]
+        if lines:
+            paragraphs.setdefault(level, []).append(lines)
         current.clear()
 
     for line in text.split("\n"):
@@ -41,41 +47,86 @@ def split_quotes(text: str) -> tuple[str, dict[int, list[str]]]:
             if depth > (level or 0) and own and INTRODUCTION.match(own[-1]):
                 own.pop()
                 # "... wrote:" is not a passage of the message
-                if paragraphs.get(0) and INTRODUCTION.match(paragraphs[0][-1]):
-                    paragraphs[0].pop()
+                if paragraphs.get(0) and INTRODUCTION.match(paragraphs[0][-1][-1]):
+                    paragraphs[0][-1].pop()
+                    paragraphs[0] = [lines for lines in paragraphs[0] if lines]
             level = depth
         current.append(content)
         if not depth:
             own.append(line)
     close()
-    return "\n".join(own).strip(), paragraphs
+    return "\n".join(own).strip(), {k: v for k, v in paragraphs.items() if v}
+
+
+def split_quotes(text: str) -> tuple[str, dict[int, list[str]]]:
+    """A message without its quotes, and the normalised paragraphs of every quote level, 0 being its own."""
+    own, paragraphs = split_lines(text)
+    return own, {level: [" ".join(lines) for lines in found] for level, found in paragraphs.items()}
+
+
+def passages(text: str) -> set[tuple[int, str]]:
+    """Every paragraph, line and sentence of a message with its quote level.
+
+    Lines and sentences without a word, such as a bracket, say nothing about
+    where they come from and are left out.
+    """
+    found = set()
+    for level, paragraphs in split_lines(text)[1].items():
+        for lines in paragraphs:
+            whole = " ".join(lines)
+            parts = [*lines, *(s.strip() for s in SENTENCE_END.split(whole))]
+            found.update((level, part) for part in (whole, *filter(WORD.search, parts)))
+    return found
 
 
-def parsed_messages(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, role, content, own, quoted``: texts without quotes and hashes of their passages."""
+def typed_messages(messages: DataFrame) -> DataFrame:
+    """``conv_id, turn, role, text`` in the types that the parsers read."""
+    return messages.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
+
+
+def without_quotes(messages: DataFrame) -> DataFrame:
+    """``conv_id, turn, role, content``: every message without the passages it quotes."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            content = pa.array([split_lines(text or "")[0] for text in batch.column("text").to_pylist()], pa.string())
+            yield pa.record_batch([*(batch.column(c) for c in ("conv_id", "turn", "role")), content], names=["conv_id", "turn", "role", "content"])
+
+    return messages.mapInArrow(parse, "conv_id long, turn long, role string, content string")
+
+
+def hashed_passages(messages: DataFrame) -> DataFrame:
+    """``conv_id, turn, level, passage``: the hashes of what every message writes (level 0) and quotes."""
     digest = lambda words: int.from_bytes(blake2b(words.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            split = [split_quotes(text or "") for text in batch.column("text").to_pylist()]
-            hashes = [pa.array([[digest(w) for w in p.get(level, [])] for _, p in split], pa.list_(pa.int64())) for level in (0, 1)]
-            content = pa.array([own for own, _ in split], pa.string())
-            yield pa.record_batch([*(batch.column(c) for c in ("conv_id", "turn", "role")), content, *hashes], names=["conv_id", "turn", "role", "content", "own", "quoted"])
+            for conv, turn, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "turn", "text")), strict=True):
+                found = [(level, digest(words)) for level, words in passages(text or "")]
+                columns = [[conv] * len(found), [turn] * len(found), [f[0] for f in found], [f[1] for f in found]]
+                yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["conv_id", "turn", "level", "passage"])
 
-    rows = messages.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), F.col("role").cast("string"), F.col("text").cast("string"))
-    return rows.mapInArrow(parse, "conv_id long, turn long, role string, content string, own array<long>, quoted array<long>")
+    return messages.select("conv_id", "turn", "text").mapInArrow(parse, "conv_id long, turn long, level long, passage long")
 
 
-def reply_links(parsed: DataFrame) -> DataFrame:
-    """``conv_id, turn, reply_to`` for messages that quote an earlier one.
+def reply_links(found: DataFrame, run_dir: str) -> DataFrame:
+    """``conv_id, turn, reply_to`` for messages that quote an earlier one, from a saved table of `hashed_passages`.
 
     A passage belongs to the first message of the conversation that wrote it,
     so frequent passages are reduced before they are joined.  Of several quoted
     messages the latest is the one replied to.
+
+    What a message quotes at level ``n`` stood at level ``n - 1`` in the message
+    it answers.  Where level one has no known source, the deeper levels show
+    the nearest message up the chain of replies that is known.
     """
-    quotes = parsed.select("conv_id", "turn", F.explode("quoted").alias("passage")).distinct()
-    first = parsed.select("conv_id", "turn", F.explode("own").alias("passage")).groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    return quotes.join(first, ["conv_id", "passage"]).where("source < turn").groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to"))
+    quotes = found.where("level > 0").select("conv_id", "turn", "passage", F.col("level").alias("depth")).distinct()
+    first = found.groupBy("conv_id", "passage", "level").agg(F.min("turn").alias("source"))
+    sources = lambda quoted, held: quoted.join(held, ["conv_id", "passage"]).where("source < turn AND level < depth").groupBy("conv_id", "turn")
+    direct = save_table(sources(quotes.where("depth = 1"), first.where("level = 0")).agg(F.max("source").alias("reply_to")), f"{run_dir}/direct")
+    others = quotes.where("depth > 1").join(direct, ["conv_id", "turn"], "left_anti")
+    nearest = F.max(F.struct(F.col("level") - F.col("depth"), F.col("source").alias("source")))
+    return direct.unionByName(sources(others, first).agg(nearest["source"].alias("reply_to")))
 
 
 def reply_paths(links: DataFrame, run_dir: str) -> DataFrame:
@@ -108,9 +159,12 @@ def order_by_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> Dat
     link to nothing.  Repeated rows stay and share their place.
     """
     run_dir = new_run_dir(messages.sparkSession, "quoted-chats")
-    parsed = save_table(parsed_messages(messages), f"{run_dir}/parsed")
-    paths = reply_paths(reply_links(parsed), run_dir)
-    return parsed.join(paths, ["conv_id", "turn"], "left").select(
+    messages = typed_messages(messages)
+    # only conversations with a quote have replies to find
+    quoting = save_table(messages.where(F.regexp_like("text", F.lit(QUOTED_LINE))).select("conv_id").distinct(), f"{run_dir}/quoting")
+    found = save_table(hashed_passages(messages.join(broadcast_if_small(quoting), "conv_id", "left_semi")), f"{run_dir}/passages")
+    paths = reply_paths(reply_links(found, run_dir), run_dir)
+    return without_quotes(messages).join(paths, ["conv_id", "turn"], "left").select(
         "conv_id", F.coalesce("place", F.array("turn")).alias("place"), "turn", "reply_to", "role", "content",
         F.format_string(template, F.coalesce("role", F.lit("user")), F.col("content")).alias("chat"),
     )

@@ -29,3 +29,21 @@ def test_replies_follow_what_they_quote(spark):
     assert [r[3] for r in first][1::2] == ["Because of light.", "Which seeds?"]
     assert all(">" not in r.content for r in rows)
     assert order_by_replies(messages.limit(0)).count() == 0
+
+
+def test_trimmed_and_deeper_quotes_find_their_message(spark):
+    # made-up messages
+    rows = [
+        (1, 0, "Trees need light.\nThey also need water. And\nthey need time."),
+        (1, 1, "> They also need water. And\nHow much?"),
+        (1, 2, "> And they need\n> time.\nHow long?"),
+        (1, 3, "Ten years, I think.\nBen wrote:\n> Trees need light.\nNot all."),
+        (1, 4, ">> Trees need light.\nFerns do not."),
+        (1, 5, "> Ten years, I think.\nSo long?"),
+        (1, 6, ">>> They also need water.\nOnly some."),
+        (1, 7, "> }\n> Said elsewhere.\nNo reply."),
+        (2, 0, "Trees need light."),
+    ]
+    messages = spark.createDataFrame([(c, t, "user", text) for c, t, text in rows], "conv_id long, turn long, role string, text string")
+    got = {(r.conv_id, r.turn): r.reply_to for r in order_by_replies(messages).collect()}
+    assert got == {(1, 0): None, (1, 1): 0, (1, 2): 0, (1, 3): 0, (1, 4): 3, (1, 5): 3, (1, 6): 1, (1, 7): None, (2, 0): None}
