@@ -4,7 +4,8 @@ Fixed patterns give the certain secrets: assigned values, access keys and long
 hexadecimal strings.  Every other long token is judged by two first-order
 Markov models over its characters, one trained on random strings and one on
 ordinary identifiers.  A token whose log-likelihood ratio per character favours
-the random model is reported too.
+the random model is reported too.  How far it must do so is set on samples that
+the models were not trained on.
 
 Everything is DataFrame code.  The models are one table of character pairs, of
 which there are at most 65 x 65.
@@ -31,6 +32,7 @@ TOKEN = r"(?:\G|(?<![A-Za-z0-9+/_=-]))[A-Za-z0-9+/_=-]{16,}+"
 HINT = r"[:=]|AKIA|[0-9a-f]{24}|[A-Za-z0-9+/_=-]{16}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789_-"
 SIZE = len(ALPHABET) + 1
+MIN_LENGTH = 16
 PER_CLASS = 20_000
 
 
@@ -67,8 +69,35 @@ def fit_models(samples: DataFrame) -> list[float]:
     """The log-likelihood ratio of every character pair, random against ordinary.
 
     The pair of characters ``a`` and ``b`` stands at ``place(a) * 65 + place(b)``,
-    with the places of `ALPHABET` and 0 for any other character.
+    with the places of `ALPHABET` and 0 for any other character.  Every fourth
+    sample of a scanned length is held out to find the ratio that parts the
+    classes best, which is then taken off, so that 0 is the border.
     """
+    held_out = (F.length("token") >= MIN_LENGTH) & (F.pmod(F.xxhash64("token"), F.lit(4)) == 0)
+    ratios = pair_ratios(samples.where(~held_out))
+    border = best_border(samples.where(held_out), ratios)
+    return [r - border for r in ratios]
+
+
+def best_border(samples: DataFrame, ratios: list[float]) -> float:
+    """The `randomness` that parts ``samples(token, random)`` with the fewest errors, as a share of each class.
+
+    Where several do so equally well it is the middle of them; without samples
+    of both classes it is 0.
+    """
+    scores = samples.select("random", F.round(randomness(F.col("token"), ratios), 2).alias("score")).groupBy("random", "score").count().collect()
+    total = {c: sum(r["count"] for r in scores if r["random"] == c) for c in (True, False)}
+    if not all(total.values()):
+        return 0.0
+    places = sorted({r["score"] for r in scores})
+    borders = [(a + b) / 2 for a, b in zip(places, places[1:])]
+    wrong = {b: sum(r["count"] / total[r["random"]] for r in scores if (r["score"] > b) != r["random"]) for b in borders}
+    best = [b for b in borders if wrong[b] <= min(wrong.values()) + 1e-9]
+    return (best[0] + best[-1]) / 2 if best else 0.0
+
+
+def pair_ratios(samples: DataFrame) -> list[float]:
+    """The log-likelihood ratios of `fit_models` before the border is taken off."""
     place = {c: i + 1 for i, c in enumerate(ALPHABET)}
     counts = {True: [0.5] * SIZE**2, False: [0.5] * SIZE**2}
     known = character_pairs(samples).withColumn("pair", F.regexp_replace("pair", "[^A-Za-z0-9_-]", "."))
@@ -103,21 +132,30 @@ def with_secrets(docs: DataFrame) -> DataFrame:
 
 
 def training_samples(docs: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
-    """``token, random`` for `fit_models`: at most ``per_class`` tokens of either class.
+    """``token, random`` for `fit_models`, from at most ``per_class`` texts and as many random strings.
 
     Ordinary identifiers are words of the texts, alone and joined as programs
-    join them.  Random strings are hashes, written in hexadecimal and base 64.
+    and paths join them, and rules of one repeated character.  Random strings
+    are hashes, written in hexadecimal, in both base 64 alphabets and in letters only.
     """
     word = F.regexp_extract("text", r"(?:^|\s)([A-Za-z]{4,24})(?=[\s.,])", 1)
     later = F.regexp_extract("text", r"(?:\s[^\s]*){20}\s([A-Za-z]{4,24})(?=[\s.,])", 1)
-    joined = F.array(F.concat_ws("_", word, later), F.concat(word, F.initcap(later)), F.concat_ws("-", later, word))
+    long_word = F.regexp_extract("text", r"(?:^|\s)([A-Za-z]{12,40})(?=[\s.,])", 1)
+    # too short to be held out: another character's rule says nothing about this one
+    rule = F.repeat(F.substring(F.lit(f"{ALPHABET}+/="), (F.pmod(F.xxhash64("doc_id"), F.lit(SIZE + 2)) + 1).cast("int"), F.lit(1)), F.lit(MIN_LENGTH - 1))
+    joined = F.array(
+        F.concat_ws("_", word, later), F.concat(word, F.initcap(later)), F.concat_ws("-", later, word), F.concat_ws("/", word, later, word),
+        F.upper(F.concat_ws("_", later, word)), F.upper(F.concat(word, later)), F.lower(F.concat(later, word)), long_word, rule,
+    )
     ordinary = (
         docs.select("doc_id", joined.alias("tokens")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
-        .select(F.explode("tokens").alias("token")).limit(per_class)
+        .select(F.explode("tokens").alias("token"))
     )
     seed = F.sha2(F.col("id").cast("string"), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(seed)), "=", "")
-    random = docs.sparkSession.range(per_class).select(F.when(F.col("id") % 4 == 0, seed).otherwise(mixed).alias("token"))
+    letters = F.substring(F.regexp_replace(mixed, "[^A-Za-z]", ""), F.lit(1), (F.col("id") % 17 + MIN_LENGTH).cast("int"))
+    forms = F.array(seed, F.upper(seed), mixed, F.translate(mixed, "+/", "-_"), letters, F.lower(letters), F.upper(letters))
+    random = docs.sparkSession.range(per_class).select(F.get(forms, (F.col("id") % 7).cast("int")).alias("token"))
     return ordinary.withColumn("random", F.lit(False)).unionByName(random.withColumn("random", F.lit(True)))
 
 
@@ -126,7 +164,7 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     found = save_table(with_secrets(docs).drop("text"), f"{new_run_dir(spark, 'secrets')}/spans")
     ratios = fit_models(training_samples(docs))
-    looks_random = lambda s: F.regexp_like(s["match"], F.lit("[0-9]")) & (randomness(s["match"], ratios) > 0)
+    looks_random = lambda s: randomness(s["match"], ratios) > 0
     named = lambda s: F.struct(F.lit("random").alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     added = F.transform(F.filter("tokens", looks_random), named)
     count = lambda kind: F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long")
