@@ -6,7 +6,7 @@ national phone number.  Three labelers vote on every proposal: a pattern for
 its exact shape, a gazetteer of address endings and number prefixes, and the
 words before it.  Expectation-maximisation estimates from the votes alone how
 reliable each labeler is, and the resulting probabilities train the final
-classifier, a naive Bayes model over the span's own features.
+classifier, a naive Bayes model over features of the span and the words before it.
 
 Everything is DataFrame code.  Only counts of vote and feature combinations,
 of which there are a few hundred, reach the driver.
@@ -32,12 +32,24 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
+# North American, French, Spanish and German numbers
+NATIONAL = "|".join([
+    r"(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[\x20.-]?)[0-9]{3}[\x20.-]?[0-9]{4}",
+    r"0[1-9](?:[\x20.-]?[0-9]{2}){4}",
+    r"[6-9][0-9]{2}(?:[\x20.-]?[0-9]{3}){2}|[6-9][0-9]{2}(?:[\x20.-][0-9]{2}){3}",
+    r"(?:\(0[1-9][0-9]{1,3}\)\x20?|0[1-9][0-9]{1,3}(?:\x20?[/-]\x20?|\x20))[0-9]{3,4}\x20?[0-9]{2,5}|01[5-7][0-9]{8,9}",
+])
+DOTTED_PAIRS = r"^0[1-9](?:\.[0-9]{2}){4}$"
+GAP = r"(?:\x20?\(0\))?[\x20./-]{0,3}"
+DIGITS = rf"(?:\([0-9]{{1,5}}\){GAP}[0-9](?:{GAP}[0-9]){{2,13}}|[0-9](?:{GAP}[0-9]){{7,14}})"
+
 LOOSE = {
     "email": r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]{1,64}\x20?[(\[]at[)\]]\x20?[a-z0-9-]{1,63}(?:\x20?(?:[(\[]dot[)\]]|\.)\x20?[a-z0-9-]{1,63}){1,8}",
-    "phone": r"(?<![0-9+.-])(?:\([0-9]{2,5}\)|0[0-9]{1,4}|[0-9]{3})[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,5}(?![0-9.-])",
+    # national forms first, so that two numbers in a row are told apart, then any 8 to 15 digits
+    "phone": rf"(?<![0-9A-Za-z_+])(?<![0-9][.,/:-])(?:{NATIONAL}|{DIGITS})(?![0-9A-Za-z_]|[.,/:-][0-9])",
 }
-EXACT = {"email": r"(?i)^[a-z][a-z0-9._-]+\x20?.at.\x20?[a-z0-9-]+\x20?(.dot.|\.)\x20?[a-z]{2,10}$", "phone": r"^\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}$"}
-GAZETTEER = {"email": r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk)$", "phone": r"^\(?(0|800|888|877|866|555)|555"}
+EXACT = {"email": r"(?i)^[a-z][a-z0-9._-]+\x20?.at.\x20?[a-z0-9-]+\x20?(.dot.|\.)\x20?[a-z]{2,10}$", "phone": rf"^(?:{NATIONAL})$"}
+GAZETTEER = {"email": r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk)$", "phone": r"^\(?(0[1-9]|800|888|877|866|555|[67][0-9]{2}[\x20.-]?[0-9]{2,3}[\x20.-]?[0-9]{2,3}[\x20.-]?([0-9]{2})?$)|555"}
 CUES = {
     "email": r"(?i)(e-?mail|mail|contact|write|reach|kontakt|correo|courriel|adresse)[^.]*$",
     "phone": r"(?i)(phone|call|tel|mobile|fax|contact|ruf|handy|llame|appel)[^.]*$",
@@ -74,7 +86,7 @@ def certain_spans(text: Column) -> Column:
 
 
 def proposed_spans(text: Column, certain: Column) -> Column:
-    """Spans of the loose patterns outside ``certain``, with the labelers' votes and the features."""
+    """Spans of the loose patterns that ``certain`` leaves open, with the labelers' votes and the features."""
 
     def judge(kind: str):
         def votes(s: Column) -> Column:
@@ -86,14 +98,18 @@ def proposed_spans(text: Column, certain: Column) -> Column:
                 F.array(
                     F.concat(F.lit("digits "), F.least(F.length(_digits(s["match"])), F.lit(20))),
                     F.concat(F.lit("first "), F.translate(F.substring(s["match"], 1, 1), "123456789", "111111111")),
-                    F.concat(F.lit("gaps "), F.least(F.length(F.regexp_replace(s["match"], r"[^\x20()\[\].-]", "")), F.lit(9))),
+                    F.concat(F.lit("gaps "), F.least(F.length(F.regexp_replace(s["match"], r"[^\x20()\[\]./-]", "")), F.lit(9))),
+                    F.concat(F.lit("cue "), like(before, CUES[kind])),
                 ).alias("features"),
             )
 
         return votes
 
-    found = [F.transform(match_spans(text, pattern), judge(kind)) for kind, pattern in LOOSE.items()]
-    return F.filter(F.concat(*found), lambda s: ~overlaps(s, certain))
+    plausible = {"email": lambda s: F.lit(True), "phone": lambda s: F.length(_digits(s["match"])).between(8, 15)}
+    # the first four of five dotted pairs look like an address, which never has five
+    others = lambda s: F.filter(certain, lambda c: (c["kind"] != "ip") | ~F.regexp_like(s["match"], F.lit(DOTTED_PAIRS)))
+    fresh = lambda kind: lambda s: plausible[kind](s) & ~overlaps(s, others(s))
+    return F.concat(*[F.transform(F.filter(match_spans(text, pattern), fresh(kind)), judge(kind)) for kind, pattern in LOOSE.items()])
 
 
 def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -64,6 +64,16 @@ def test_masking_keeps_the_rest_and_adds_voted_spans(spark):
     assert mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_national_phone_numbers_are_masked(spark):
+    # made-up numbers in French, German, Spanish and North American forms
+    numbers = ["01 23 45 67 89", "06.12.34.56.78", "0171 2345678", "030 12345678", "612 34 56 78", "0612345678", "5551234567"]
+    other = ["born 2024-01-15 there", "pi is 3.1415926535 or so", "order 10002000300 came", "from 1990-1995 on", "build 20240115 is out"]
+    texts = [f"Please call {n}." for n in numbers] + [f"It is {n} now" for n in numbers[:5]] + other
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts * 20)], "id long, text string")
+    got = [r.text for r in mask_personal_data(docs).orderBy("id").limit(len(texts)).collect()]
+    assert got == ["Please call [PHONE]."] * len(numbers) + ["It is [PHONE] now"] * 5 + other
+
+
 def test_reliability_follows_the_agreeing_labelers():
     belief = labeler_reliability({(1, 1, 0): 45, (1, 1, 1): 45, (0, 0, 1): 50, (0, 0, 0): 50, (1, 0, 0): 3})
     assert belief[1, 1, 0] > 0.95 and belief[0, 0, 1] < 0.05
