@@ -8,7 +8,6 @@ texts is, and how many tokens remain when texts are cut at any limit.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
 
@@ -16,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heldout.llm.byte_pairs import ranks_of_lines, text_encoder
 from heldout.sources.tables import new_run_dir, read_table, save_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANGE = 256
 
 
@@ -33,14 +32,9 @@ def encoded_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") ->
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import tiktoken
-
-        pairs = (line.split() for line in ranks.value.splitlines() if line)
-        encoding = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={}
-        )
+        encode_text = text_encoder(ranks_of_lines(ranks.value))
         for batch in batches:
-            lengths = [len(encoding.encode_ordinary(text or "")) for text in batch.column(0).to_pylist()]
+            lengths = [len(encode_text(text or "")) for text in batch.column(0).to_pylist()]
             yield pa.record_batch([pa.array(lengths, pa.int64())], names=["tokens"])
 
     return docs.select(text_col).mapInArrow(encode, "tokens long")
