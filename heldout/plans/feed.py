@@ -1,10 +1,9 @@
 """Corpus lines delivered on an at-least-once feed, merged into saved counts.
 
-The counts table lives in versioned folders under one root.  A merge reads
-the current version, adds the feed's records and writes the next version;
-the set of applied message ids is saved with each version, so applying the
-same messages again changes nothing.  A version counts only once its marker
-is written last, so a merge cut short leaves the previous version current.
+The counts table is kept in parts (:mod:`heldout.sources.parts`).  A merge adds
+a part with the counts and the ids of the messages that are new, so its cost
+follows what arrives; reading adds the parts up.  Applying the same messages
+again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heldout.operators.counts import fold_counts
 from heldout.operators.records import assign_folds, parse_records
-from heldout.sources import files
+from heldout.sources.parts import Part, Parts
 
 COUNT_COLUMNS = ("ngram", "r0", "r1", "n_records")
 
@@ -31,13 +30,13 @@ def feed_records(feed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return parse_records(feed, "line", carry)
 
 
-def add_counts(base: DataFrame, delta: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Row-wise sum of two counts tables; n-grams in either appear once per group."""
-    cols = (*keys, *COUNT_COLUMNS)
-    both = base.select(*cols).unionByName(delta.select(*cols))
-    return both.groupBy(*keys, "ngram").agg(
-        F.sum("r0").alias("r0"), F.sum("r1").alias("r1"), F.sum("n_records").alias("n_records")
-    )
+def add_up(counts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per n-gram and group from several partial counts."""
+    return counts.groupBy(*keys, "ngram").agg(*(F.sum(c).alias(c) for c in COUNT_COLUMNS[1:]))
+
+
+# The level of the part that a table starts with; feed messages are merged among themselves.
+BASE_LEVEL = 50
 
 
 class CountsTable:
@@ -45,52 +44,45 @@ class CountsTable:
 
     def __init__(self, spark: SparkSession, root: str, seed: int = 42, keys: tuple[str, ...] = ()):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.parts = Parts(spark, root)
         self.seed = seed
         self.keys = tuple(keys)
 
-    def _versions(self) -> list[str]:
-        names = [n for n in files.list_children(self.spark, self.root) if n.startswith("v-")]
-        return [n for n in names if files.is_complete(self.spark, f"{self.root}/{n}/done")]
-
-    def _next(self) -> str:
-        names = [n for n in files.list_children(self.spark, self.root) if n.startswith("v-")]
-        last = max((int(n.removeprefix("v-")) for n in names), default=0)
-        return f"{self.root}/v-{last + 1:06d}"
-
-    def current(self) -> str | None:
-        done = self._versions()
-        return f"{self.root}/{done[-1]}" if done else None
+    def version(self) -> str:
+        """Names the current counts; merging parts does not change it."""
+        return f"v-{self.parts.last():09d}"
 
     def counts(self) -> DataFrame:
-        cur = self.current()
-        if cur is None:
-            raise RuntimeError(f"no counts table at {self.root}")
-        return self.spark.read.parquet(f"{cur}/counts")
+        live = self.parts.live()
+        if not live:
+            raise RuntimeError(f"no counts table at {self.parts.root}")
+        counts = self.parts.read("counts", live).select(*self.keys, *COUNT_COLUMNS)
+        return counts if len(live) == 1 else add_up(counts, self.keys)
 
     def applied_ids(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.current()}/applied")
-
-    def _commit(self, counts: DataFrame, applied: DataFrame) -> str:
-        target = self._next()
-        counts.write.parquet(f"{target}/counts")
-        applied.write.parquet(f"{target}/applied")
-        self.spark.createDataFrame([], "done string").write.parquet(f"{target}/done")
-        return target
+        return self.parts.read("applied").select("feed_id")
 
-    def create(self, counts: DataFrame) -> str:
-        """Writes the base counts as the first version."""
-        if self.current() is not None:
-            raise RuntimeError(f"a counts table already exists at {self.root}")
-        return self._commit(counts.select(*self.keys, *COUNT_COLUMNS), self.spark.createDataFrame([], "feed_id long"))
+    def create(self, counts: DataFrame) -> None:
+        """Writes the base counts as the first part."""
+        if self.parts.last():
+            raise RuntimeError(f"a counts table already exists at {self.parts.root}")
+        no_ids = self.spark.createDataFrame([], "feed_id long")
+        self.parts.add({"counts": counts.select(*self.keys, *COUNT_COLUMNS), "applied": no_ids}, level=BASE_LEVEL)
 
     def merge(self, feed: DataFrame) -> bool:
         """Adds the records of messages not applied before; returns False when there were none."""
-        applied = self.applied_ids()
-        fresh = one_delivery(feed).join(applied, "feed_id", "left_anti")
+        delivered = one_delivery(feed)
+        # only ids are compared, and only those delivered are looked for
+        known = self.applied_ids().join(delivered.select("feed_id"), "feed_id", "left_semi")
+        fresh = delivered.join(known, "feed_id", "left_anti")
         fresh_ids = fresh.select("feed_id")
         if fresh_ids.isEmpty():
             return False
         delta = fold_counts(assign_folds(feed_records(fresh, self.keys), self.seed), self.keys)
-        self._commit(add_counts(self.counts(), delta, self.keys), applied.unionByName(fresh_ids))
+        self.parts.add({"counts": delta, "applied": fresh_ids})
+        self.parts.merge_small(self._merged)
         return True
+
+    def _merged(self, parts: list[Part]) -> dict[str, DataFrame]:
+        counts = self.parts.read("counts", parts)
+        return {"counts": add_up(counts, self.keys), "applied": self.parts.read("applied", parts).select("feed_id")}

@@ -16,13 +16,14 @@ from heldout.functions.folds import fold_of
 from heldout.operators import counts as C
 from heldout.operators import quality as Q
 from heldout.operators import records as R
-from heldout.operators.model import deleted_estimate, model_text_lines, probability, sort_model, split_context
+from heldout.operators.model import deleted_estimate, probability, sort_model, split_context
 from heldout.operators.ranking import context_summary as summary
 from heldout.operators.ranking import top_k_in_context
 from heldout.operators.sketches import count_quantiles, distinct_trigrams, top_contexts
 from heldout.operators.sorted_rank import row_number_in_group
 from heldout.plans import stages as S
 from heldout.plans.feed import CountsTable, feed_records, one_delivery
+from heldout.plans.reissues import ShardCounts
 from heldout.plans.train import (
     AS_CODED,
     DEFAULT,
@@ -34,7 +35,7 @@ from heldout.plans.train import (
 from heldout.plans.train import train_model as train
 from heldout.plans.variants import variant_statistics
 from heldout.sources.tables import new_run_dir, read_table, save_table
-from heldout.sources.text import write_model_text, write_text_lines
+from heldout.sources.text import read_text_lines, write_model_text
 
 
 def corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,21 +114,42 @@ def sort_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- whole trainings -----------------------------------------------------------------
 
 
-def train_and_write(records: DataFrame, run_dir: str, settings: TrainSettings = DEFAULT) -> DataFrame:
-    """Trains, writes the sorted text model to ``run_dir/text`` and returns the sorted rows.
+def sort_and_write(model: DataFrame, text_path: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Sorts a model once, writes its text lines to ``text_path`` and returns the sorted rows.
 
-    The model table is saved once under ``run_dir/model``: the text write and
-    the returned rows each sort it (a sampling pass and a sorting pass), and
-    reading the saved table is cheaper than joining the statistics again.
+    ``model`` is a saved table, which the sort samples and reads.  The sorted
+    rows are checkpointed, which keeps their order; the text and the caller both
+    read them from there.
     """
-    model = save_table(train(records, settings, work_dir=run_dir), f"{run_dir}/model")
-    ordered = sort_model(model)
-    write_text_lines(model_text_lines(ordered), f"{run_dir}/text")
+    ordered = sort_model(model, keys).checkpoint()
+    write_model_text(ordered, text_path, keys)
     return ordered
 
 
+def train_and_write(records: DataFrame, run_dir: str, settings: TrainSettings = DEFAULT) -> DataFrame:
+    """Trains, writes the sorted text model to ``run_dir/text`` and returns the sorted rows."""
+    model = save_table(train(records, settings, work_dir=run_dir), f"{run_dir}/model")
+    return sort_and_write(model, f"{run_dir}/text")
+
+
+def train_from_text(spark: SparkSession, corpus_path: str, name: str = "train_model") -> DataFrame:
+    """The default model over a corpus of text files, written as sorted text and returned in order."""
+    return train_and_write(R.parse_records(read_text_lines(spark, corpus_path), "value"), new_run_dir(spark, name))
+
+
+def train_from_reissued_shards(counts: ShardCounts, corpus_path: str) -> DataFrame:
+    """Brings ``counts`` up to date with the text files at ``corpus_path`` and returns their default model.
+
+    Only new and changed files are read.  The model is written as sorted text and returned in order.
+    """
+    counts.update(corpus_path)
+    run = new_run_dir(counts.spark, "reissued_shards")
+    stats = statistics_from_counts(save_table(counts.counts(), f"{run}/counts"), run)
+    return sort_and_write(save_table(deleted_estimate(stats), f"{run}/model"), f"{run}/text")
+
+
 def train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The default model over the whole corpus, written as sorted text and returned in order."""
+    """The default model over the corpus table, written as sorted text and returned in order."""
     return train_and_write(corpus_records(spark, tables_dir), new_run_dir(spark, "train_model"))
 
 
@@ -234,9 +256,7 @@ def train_model_per_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One independent model per corpus, each written to its own folder as sorted text."""
     run = new_run_dir(spark, "train_model_per_corpus")
     model = train(corpus_records(spark, tables_dir, ("corpus_id",)), DEFAULT, keys=("corpus_id",), work_dir=run)
-    model = save_table(model, f"{run}/model")  # sampling and sorting read it, not the joins behind it
-    ordered = sort_model(model, keys=("corpus_id",))
-    write_model_text(ordered, f"{run}/text", ("corpus_id",))
+    ordered = sort_and_write(save_table(model, f"{run}/model"), f"{run}/text", ("corpus_id",))
     return ordered.select("corpus_id", "ngram", "context", "word", "probability")
 
 
@@ -356,25 +376,30 @@ def lookup_contexts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_requests(model, requests, run)
 
 
+# Up to this limit Spark keeps only the first rows of each context in every task, before it shuffles them.
+WINDOW_LIMIT = 1000
+
+
 def answer_requests(model: DataFrame, requests: DataFrame, run_dir: str) -> DataFrame:
     """Ranked next words for each (query_id, corpus_id, context, top_k) request.
 
-    Only requested contexts are ranked, each to the largest ``top_k`` asked of
-    any; each context then keeps what its own largest request needs, and is
-    joined back to the requests.  Contexts and words are free text, so the
+    Only requested contexts are ranked, each as far as its largest ``top_k``
+    goes, and joined back to the requests.  Contexts of which more than
+    `WINDOW_LIMIT` words are wanted are ranked by a global sort, so that one of
+    them may spread over many tasks.  Contexts and words are free text, so the
     joins carry no broadcast hint: Spark decides by their bytes.
     """
     keys = ["corpus_id", "context"]
     valid = requests.where(F.col("context").isNotNull() & (F.col("top_k") > 0)).select("query_id", *keys, "top_k")
     wanted = save_table(valid.groupBy(*keys).agg(F.max("top_k").alias("kmax")), f"{run_dir}/requested")
-    kmax = wanted.agg(F.max("kmax")).first()[0]
-    if kmax is None:
-        return valid.select(
-            "query_id", F.lit(0).alias("rank"), F.lit("").alias("word"), F.lit("").alias("ngram"), F.lit(0.0).alias("probability")
-        ).limit(0)
-    candidates = model.join(wanted, keys)
-    top = top_k_in_context(candidates, int(kmax), keys=keys).where("rank <= kmax").drop("kmax")
-    top = save_table(top, f"{run_dir}/ranked")
+    few, most = wanted.agg(F.max(F.when(F.col("kmax") <= WINDOW_LIMIT, F.col("kmax"))), F.max("kmax")).first()
+    candidates = model.join(wanted, keys).select(*keys, "kmax", "ngram", "word", "probability")
+    top = top_k_in_context(candidates.where(F.col("kmax") <= WINDOW_LIMIT), few or 0, keys=keys)
+    if most is not None and most > WINDOW_LIMIT:
+        many = candidates.where(F.col("kmax") > WINDOW_LIMIT).withColumn("_group", F.concat_ws(" ", *keys))
+        order = [F.col("probability").desc_nulls_last(), F.col("ngram")]
+        top = top.unionByName(row_number_in_group(many, "_group", order).drop("_group"))
+    top = save_table(top.where("rank <= kmax").drop("kmax"), f"{run_dir}/ranked")
     answers = valid.join(top, keys).where(F.col("rank") <= F.col("top_k"))
     return answers.select("query_id", F.col("rank").cast("int").alias("rank"), "word", "ngram", "probability")
 

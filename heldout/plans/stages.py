@@ -107,8 +107,11 @@ def _attempt_dir(spark: SparkSession, stage_dir: str) -> tuple[str | None, str]:
 
 
 def _identity(lines: DataFrame, line_col: str, settings: TrainSettings) -> str:
-    """What a run computes: its settings, and the corpus by its files or, without files, by its content."""
-    corpus = sorted(lines.inputFiles())
+    """What a run computes: its settings, and the corpus by its files or, without files, by its content.
+
+    A file counts with its length and time, so one replaced under its old name is noticed.
+    """
+    corpus = [" ".join(map(str, files.status(lines.sparkSession, uri))) for uri in sorted(lines.inputFiles())]
     if not corpus:
         hashed = F.xxhash64(line_col)
         corpus = [str(v) for v in lines.agg(F.count("*"), F.bit_xor(hashed), F.sum(hashed % 1_000_000_007)).first()]

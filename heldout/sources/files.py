@@ -46,3 +46,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath))
+
+
+def status(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """A file's URI, length and modification time in milliseconds."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return uri, found.getLen(), found.getModificationTime()

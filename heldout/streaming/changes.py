@@ -1,17 +1,10 @@
-"""Change logs written by streaming aggregations.
-
-An aggregation in update mode emits, per micro-batch, the new values of the
-keys it touched.  The sink appends them with the batch id; the current table
-is the latest row of every key.  A batch replayed after a failure produces
-the same rows under the same id, so reading stays exactly-once without the
-sink ever deleting anything.
-"""
+"""Writing what each micro-batch of a stream gives, and running a stream until it is caught up."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,13 +17,6 @@ def append_changes(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The latest values of every key in a change log."""
-    changes = spark.read.parquet(path)
-    row = F.max_by(F.struct(*values), "batch_id").alias("v")
-    return changes.groupBy(*keys).agg(row).select(*keys, *(F.col(f"v.{c}").alias(c) for c in values))
-
-
 def run_available(writer) -> None:
     """Starts a stream writer that processes everything available now, then waits for it."""
     query = writer.trigger(availableNow=True).start()

@@ -32,17 +32,15 @@ from heldout.functions.folds import DEFAULT_SEED
 from heldout.operators.counts import fold_counts
 from heldout.operators.model import deleted_estimate, sort_model, split_context
 from heldout.operators.records import assign_folds, parse_records
-from heldout.plans.feed import CountsTable
+from heldout.plans.feed import CountsTable, add_up
 from heldout.plans.train import DEFAULT, statistics_from_counts
 from heldout.sources import files
+from heldout.sources.parts import Parts
 from heldout.sources.tables import save_table
 from heldout.sources.text import write_model_text
-from heldout.streaming.changes import append_changes, latest, run_available
+from heldout.streaming.changes import append_changes, run_available
 from heldout.streaming.sources import FEED_SCHEMA
 
-COUNT_VALUES = ("r0", "r1", "n_records")
-
-
 # --- first deliveries ----------------------------------------------------------------
 
 
@@ -91,26 +89,38 @@ def read_first_deliveries(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- half counts ---------------------------------------------------------------------
 
 
+def add_batch_counts(lines: DataFrame, line_col: str, out_dir: str, checkpoint_dir: str, seed: int = DEFAULT_SEED) -> None:
+    """Adds each batch's half counts as a part of the table under ``out_dir/counts``, until caught up.
+
+    The stream keeps no state: a trigram's counts are added up when they are
+    read.  A batch replayed after a stop finds its number taken and adds nothing.
+    """
+    parts = Parts(lines.sparkSession, f"{out_dir}/counts")
+    merged = lambda some: {"counts": add_up(parts.read("counts", some))}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        counts = fold_counts(assign_folds(parse_records(batch, line_col), seed))
+        if parts.add({"counts": counts}, batch_id + 1):
+            parts.merge_small(merged)
+
+    run_available(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir))
+
+
 def stream_fold_counts(firsts: DataFrame, out_dir: str, checkpoint_dir: str, seed: int = DEFAULT_SEED) -> None:
     """Keeps per-trigram half counts current while first deliveries arrive, until caught up.
 
     ``firsts`` is the stream of :func:`read_first_deliveries`, so each
-    message counts once, at its first delivery.  The counts live in the
-    aggregation state; each batch appends the counts it changed to
-    ``out_dir/changes``.
+    message counts once, at its first delivery.
     """
-    counts = fold_counts(assign_folds(parse_records(firsts, "line"), seed))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(append_changes(f"{out_dir}/changes"))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    run_available(writer)
+    add_batch_counts(firsts, "line", out_dir, checkpoint_dir, seed)
 
 
-def current_counts(spark: SparkSession, out_dir: str, keys: tuple[str, ...] = ()) -> DataFrame:
-    """The counts as of the last completed batch."""
-    return latest(spark, f"{out_dir}/changes", (*keys, "ngram"), COUNT_VALUES)
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The counts as of the last completed batch; no rows before the first one."""
+    counts = Parts(spark, f"{out_dir}/counts").read("counts")
+    if counts is None:
+        return spark.createDataFrame([], "ngram string, r0 long, r1 long, n_records long")
+    return add_up(counts)
 
 
 # --- late and untimed messages -------------------------------------------------------
@@ -227,8 +237,7 @@ def refresh_model(table: CountsTable, out_dir: str, write_text: bool = True) ->
     short is ignored and redone in a new folder.
     """
     spark = table.spark
-    version = table.current().rsplit("/", 1)[-1]
-    folder = f"{out_dir}/models/{version}"
+    folder = f"{out_dir}/models/{table.version()}"
     done = _latest_committed(spark, folder)
     if done is not None:
         return done

@@ -5,25 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from heldout.functions.folds import DEFAULT_SEED
-from heldout.operators.counts import fold_counts
-from heldout.operators.records import assign_folds, parse_records
-from heldout.streaming.changes import append_changes, run_available
+from heldout.streaming.feed import add_batch_counts
 
 
 def stream_shard_counts(lines: DataFrame, out_dir: str, checkpoint_dir: str, seed: int = DEFAULT_SEED) -> None:
     """Counts the trigrams of every new shard file per half, until caught up.
 
     The file source records which files it has read in the checkpoint, so a
-    shard is counted once even when the job stops while reading it; the
-    aggregation state holds the running counts and each batch appends the
-    counts it changed to ``out_dir/changes`` (read them with
-    :func:`heldout.streaming.feed.current_counts`).  A malformed count in a
-    kept line fails the stream.
+    shard is counted once even when the job stops while reading it.  Read the
+    counts with :func:`heldout.streaming.feed.current_counts`.  A malformed
+    count in a kept line fails the stream.
     """
-    counts = fold_counts(assign_folds(parse_records(lines, "value"), seed))
-    writer = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(append_changes(f"{out_dir}/changes"))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    run_available(writer)
+    add_batch_counts(lines, "value", out_dir, checkpoint_dir, seed)
