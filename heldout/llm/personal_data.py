@@ -20,7 +20,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.llm.text_spans import match_spans, overlaps, replace_spans, span_list
+from heldout.llm.text_spans import let, match_spans, overlaps, replace_spans, span_list
 from heldout.sources.tables import new_run_dir, read_table, save_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -28,7 +28,8 @@ KINDS = ("email", "ip", "card", "phone")
 # and never gives back characters, so that the search stays linear in long runs.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
-CARD = r"[0-9](?:[\x20-]?[0-9])++"
+# A run with too few digits from its start has too few from anywhere, so the least number can stand here.
+CARD = r"[0-9](?:[\x20-]?[0-9]){15,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -115,11 +116,13 @@ def proposed_spans(text: Column, certain: Column) -> Column:
 def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row, text, certain, proposed`` for every row; ``row`` holds its columns."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    has_data = F.regexp_like("text", F.lit(TEXT_WITH_DATA))
-    rows = rows.withColumn("certain", F.when(has_data, certain_spans(F.col("text"))))
-    rows = rows.withColumn("proposed", F.when(has_data, proposed_spans(F.col("text"), F.col("certain"))))
-    empty = {c: F.coalesce(c, F.array().cast(rows.schema[c].dataType)) for c in ("certain", "proposed")}
-    return rows.withColumns(empty)
+    # One value, as a filter on proposals would else repeat the search for certain spans for each of them.
+    both = let(certain_spans(F.col("text")), lambda c: F.struct(c.alias("certain"), proposed_spans(F.col("text"), c).alias("proposed")))
+    found = rows.withColumn("found", F.when(F.regexp_like("text", F.lit(TEXT_WITH_DATA)), both))
+    types = found.schema["found"].dataType
+    return found.select(
+        "row", "text", *(F.coalesce(F.col("found")[c], F.array().cast(types[c].dataType)).alias(c) for c in ("certain", "proposed"))
+    )
 
 
 def labeler_reliability(counts: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:

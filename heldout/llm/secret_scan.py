@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.llm.text_spans import match_spans, overlaps, span_list
+from heldout.llm.text_spans import apart, let, match_spans, span_list
 from heldout.sources.tables import new_run_dir, read_table, save_table
 
 KINDS = ("assign", "access", "hex")
@@ -124,11 +124,11 @@ def with_secrets(docs: DataFrame) -> DataFrame:
     """``doc_id, certain, tokens``: the certain secrets and all other long tokens of every text."""
     text = F.coalesce("text", F.lit(""))
     hinted = F.regexp_like(text, F.lit(HINT))
-    rows = docs.select("doc_id", text.alias("text")).withColumn("certain", F.when(hinted, certain_secrets(F.col("text"))))
-    other = F.filter(match_spans(F.col("text"), TOKEN), lambda s: ~overlaps(s, F.col("certain")))
-    rows = rows.withColumn("tokens", F.when(hinted, other))
-    empty = {c: F.coalesce(c, F.array().cast(rows.schema[c].dataType)) for c in ("certain", "tokens")}
-    return rows.withColumns(empty)
+    rows = docs.select("doc_id", text.alias("text"))
+    both = let(certain_secrets(F.col("text")), lambda c: F.struct(c.alias("certain"), apart(match_spans(F.col("text"), TOKEN), c).alias("tokens")))
+    found = rows.withColumn("found", F.when(hinted, both))
+    types = found.schema["found"].dataType
+    return found.select("doc_id", *(F.coalesce(F.col("found")[c], F.array().cast(types[c].dataType)).alias(c) for c in ("certain", "tokens")))
 
 
 def training_samples(docs: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
@@ -162,7 +162,7 @@ def training_samples(docs: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document of ``documents``: counts, positions and a digest of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = save_table(with_secrets(docs).drop("text"), f"{new_run_dir(spark, 'secrets')}/spans")
+    found = save_table(with_secrets(docs), f"{new_run_dir(spark, 'secrets')}/spans")
     ratios = fit_models(training_samples(docs))
     looks_random = lambda s: randomness(s["match"], ratios) > 0
     named = lambda s: F.struct(F.lit("random").alias("kind"), s["start"].alias("start"), s["end"].alias("end"))

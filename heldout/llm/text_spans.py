@@ -8,7 +8,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-FOUND = "array<struct<start:int,end:int,match:string>>"
+BLOCK = 256
+
+
+def let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def running(values: Column, join) -> Column:
+    """What ``join`` makes of 0 and the values before each one, such as their sum or their largest.
+
+    Growing an array copies it, so whole blocks are joined first and the values
+    within each block afterwards.
+    """
+
+    def grow(block: Column, start: Column, total) -> Column:
+        step = lambda done, value: F.struct(
+            join(done["at"], total(value)).alias("at"), F.concat(done["before"], F.array(done["at"])).alias("before")
+        )
+        zero = F.struct(start.alias("at"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(block, zero, step, lambda done: done["before"])
+
+    def in_blocks(values: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), (F.size(values) / BLOCK).cast("int")), lambda i: F.slice(values, i * BLOCK + 1, F.lit(BLOCK)))
+        whole = lambda block: F.aggregate(block, F.lit(0), join)
+        several = lambda blocks: F.flatten(F.zip_with(blocks, grow(blocks, F.lit(0), whole), lambda block, start: grow(block, start, lambda value: value)))
+        return let(blocks, several)
+
+    return let(values, in_blocks)
 
 
 def match_spans(text: Column, pattern: str) -> Column:
@@ -24,14 +56,37 @@ def match_spans(text: Column, pattern: str) -> Column:
     # the text after the last match has no match of its own
     parts = F.filter(parts, lambda part: part["match"].isNotNull())
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + part["gap"]
-        end = start + F.length(part["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), part["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def place(part: Column, at: Column) -> Column:
+        start = at + part["gap"]
+        return F.struct(start.alias("start"), (start + F.length(part["match"])).alias("end"), part["match"].alias("match"))
+
+    widths = lambda parts: F.transform(parts, lambda part: part["gap"] + F.length(part["match"]))
+    return let(parts, lambda parts: F.zip_with(parts, running(widths(parts), lambda total, width: total + width), place))
+
+
+def apart(spans: Column, others: Column) -> Column:
+    """Those of ``spans`` that share no position with any of ``others``, by start."""
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(FOUND).alias("spans"))
-    return F.aggregate(parts, start, add, lambda done: done["spans"])
+    def sweep(spans: Column, others: Column) -> Column:
+        shape = lambda mine: lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), F.lit(mine).alias("mine"), (s["match"] if mine else F.lit(None).cast("string")).alias("match")
+        )
+        both = F.array_sort(F.concat(F.transform(spans, shape(True)), F.transform(others, shape(False))))
+        far = 2**31 - 1  # starts count down from here, so that the next one is the largest
+
+        def judge(both: Column) -> Column:
+            ends = running(F.transform(both, lambda s: F.when(s["mine"], 0).otherwise(s["end"])), larger)
+            later = F.transform(F.reverse(both), lambda s: F.when(s["mine"], 0).otherwise(F.lit(far) - s["start"]))
+            starts = F.reverse(running(later, larger))
+            free = F.zip_with(
+                both, F.arrays_zip(ends.alias("end"), starts.alias("start")),
+                lambda s, near: F.when(s["mine"] & (near["end"] <= s["start"]) & (F.lit(far) - near["start"] >= s["end"]), s),
+            )
+            return F.transform(F.filter(free, lambda s: s.isNotNull()), lambda s: F.struct(s["start"], s["end"], s["match"]))
+
+        return let(both, judge)
+
+    return let(spans, lambda spans: F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(sweep(spans, others)))
 
 
 def overlaps(span: Column, others: Column) -> Column:
@@ -49,16 +104,14 @@ def replace_spans(text: Column, spans: Column, mask) -> Column:
 
     Of overlapping spans, the first one's mask stands for all they cover.
     """
+    order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"])
 
-    def add(done: Column, span: Column) -> Column:
-        fresh = span["start"] >= done["at"]
-        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
-        return F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(fresh, F.concat(done["parts"], F.array(gap, mask(span)))).otherwise(done["parts"]).alias("parts"),
-        )
+    def pieces(ordered: Column) -> Column:
+        ends = F.transform(ordered, lambda s: s["end"])
+        piece = lambda span, at: F.when(
+            span["start"] >= at, F.concat(F.substring(text, at + 1, span["start"] - at), mask(span))
+        ).otherwise("")
+        masked = F.array_join(F.zip_with(ordered, running(ends, larger), piece), "")
+        return F.concat(masked, F.substring(text, F.array_max(ends) + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    ordered = F.array_sort(spans, lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"]))
-    end = lambda done: F.array_join(F.concat(done["parts"], F.array(F.substring(text, done["at"] + 1, F.length(text)))), "")
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(ordered, start, add, end))
+    return F.when(F.size(spans) == 0, text).otherwise(let(F.array_sort(spans, order), pieces))

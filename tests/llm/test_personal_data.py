@@ -77,3 +77,9 @@ def test_national_phone_numbers_are_masked(spark):
 def test_reliability_follows_the_agreeing_labelers():
     belief = labeler_reliability({(1, 1, 0): 45, (1, 1, 1): 45, (0, 0, 1): 50, (0, 0, 0): 50, (1, 0, 0): 3})
     assert belief[1, 1, 0] > 0.95 and belief[0, 0, 1] < 0.05
+
+
+def test_many_numbers_in_one_text(spark):
+    text = " ".join(f"call {555 if i % 2 else '+1 555'}-{i % 900 + 100}-{i % 9000 + 1000}," for i in range(3000))
+    masked = mask_personal_data(spark.createDataFrame([(text,)], "text string")).first().text
+    assert masked == " ".join(["call [PHONE],"] * 3000)
