@@ -11,7 +11,7 @@ without their quotes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
@@ -28,15 +28,43 @@ SENTENCE_END = re.compile(r"(?:(?<=[.!?…])|(?<=[.!?…][\"'”’»)\]])) |(?<
 WORD = re.compile(r"[^\W\d_]{2}")
 
 
-def split_lines(text: str) -> tuple[str, dict[int, list[list[str]]]]:
-    """A message without its quotes, and the paragraphs of every quote level as normalised lines, 0 being its own."""
-    own, paragraphs, level, current = [], {}, None, []
+def passages_of(lines: list[str]) -> Iterator[str]:
+    """A paragraph given as normalised lines: as a whole, by line and by sentence.
+
+    Lines and sentences without a word, such as a bracket, say nothing about
+    where they come from and are left out.
+    """
+    whole = " ".join(lines)
+    yield whole
+    yield from filter(WORD.search, (*lines, *(s.strip() for s in SENTENCE_END.split(whole))))
+
+
+def passage_hash(words: str) -> int:
+    return int.from_bytes(blake2b(words.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def split_lines(text: str, known: Container[int] | None = None) -> tuple[str, dict[int, list[list[str]]]]:
+    """A message without its quotes, and the paragraphs of every quote level as normalised lines, 0 being its own.
+
+    With ``known``, only quoted paragraphs with a passage of these hashes are
+    taken out; a message that has none stays as it is written.
+    """
+    own, paragraphs, level, current, written = [], {}, 0, [], []
+    removed = False
 
     def close():
+        nonlocal removed
         lines = [words for line in current if (words := " ".join(line.split()).casefold())]
         if lines:
             paragraphs.setdefault(level, []).append(lines)
+        if level and (known is None or any(passage_hash(p) in known for p in passages_of(lines) if lines)):
+            removed = True
+            if own and INTRODUCTION.match(own[-1]):
+                own.pop()
+        else:
+            own.extend(written)
         current.clear()
+        written.clear()
 
     for line in text.split("\n"):
         mark = QUOTE.match(line)
@@ -44,18 +72,15 @@ def split_lines(text: str) -> tuple[str, dict[int, list[list[str]]]]:
         content = line[mark.end() :] if mark else line
         if depth != level or not content.strip():
             close()
-            if depth > (level or 0) and own and INTRODUCTION.match(own[-1]):
-                own.pop()
-                # "... wrote:" is not a passage of the message
-                if paragraphs.get(0) and INTRODUCTION.match(paragraphs[0][-1][-1]):
-                    paragraphs[0][-1].pop()
-                    paragraphs[0] = [lines for lines in paragraphs[0] if lines]
+            # "... wrote:" is not a passage of the message
+            if depth > level and paragraphs.get(0) and INTRODUCTION.match(paragraphs[0][-1][-1]):
+                paragraphs[0][-1].pop()
+                paragraphs[0] = [lines for lines in paragraphs[0] if lines]
             level = depth
         current.append(content)
-        if not depth:
-            own.append(line)
+        written.append(line)
     close()
-    return "\n".join(own).strip(), {k: v for k, v in paragraphs.items() if v}
+    return "\n".join(own).strip() if removed else text, {k: v for k, v in paragraphs.items() if v}
 
 
 def split_quotes(text: str) -> tuple[str, dict[int, list[str]]]:
@@ -65,18 +90,8 @@ def split_quotes(text: str) -> tuple[str, dict[int, list[str]]]:
 
 
 def passages(text: str) -> set[tuple[int, str]]:
-    """Every paragraph, line and sentence of a message with its quote level.
-
-    Lines and sentences without a word, such as a bracket, say nothing about
-    where they come from and are left out.
-    """
-    found = set()
-    for level, paragraphs in split_lines(text)[1].items():
-        for lines in paragraphs:
-            whole = " ".join(lines)
-            parts = [*lines, *(s.strip() for s in SENTENCE_END.split(whole))]
-            found.update((level, part) for part in (whole, *filter(WORD.search, parts)))
-    return found
+    """Every paragraph, line and sentence of a message with its quote level."""
+    return {(level, part) for level, paragraphs in split_lines(text)[1].items() for lines in paragraphs for part in passages_of(lines)}
 
 
 def typed_messages(messages: DataFrame) -> DataFrame:
@@ -85,24 +100,25 @@ def typed_messages(messages: DataFrame) -> DataFrame:
 
 
 def without_quotes(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, role, content``: every message without the passages it quotes."""
+    """``messages`` with ``content`` instead of ``text`` and ``known``: the text without the quoted passages in ``known``."""
+    kept = [c for c in messages.columns if c not in ("text", "known")]
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            content = pa.array([split_lines(text or "")[0] for text in batch.column("text").to_pylist()], pa.string())
-            yield pa.record_batch([*(batch.column(c) for c in ("conv_id", "turn", "role")), content], names=["conv_id", "turn", "role", "content"])
+            pairs = zip(batch.column("text").to_pylist(), batch.column("known").to_pylist())
+            content = pa.array([split_lines(text, set(known))[0] if text and known else text or "" for text, known in pairs], pa.string())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), content], names=[*kept, "content"])
 
-    return messages.mapInArrow(parse, "conv_id long, turn long, role string, content string")
+    return messages.mapInArrow(parse, messages.select(*kept, F.lit("").alias("content")).schema)
 
 
 def hashed_passages(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, level, passage``: the hashes of what every message writes (level 0) and quotes."""
-    digest = lambda words: int.from_bytes(blake2b(words.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for conv, turn, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "turn", "text")), strict=True):
-                found = [(level, digest(words)) for level, words in passages(text or "")]
+                found = [(level, passage_hash(words)) for level, words in passages(text or "")]
                 columns = [[conv] * len(found), [turn] * len(found), [f[0] for f in found], [f[1] for f in found]]
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["conv_id", "turn", "level", "passage"])
 
@@ -129,6 +145,13 @@ def reply_links(found: DataFrame, run_dir: str) -> DataFrame:
     return direct.unionByName(sources(others, first).agg(nearest["source"].alias("reply_to")))
 
 
+def known_quotes(found: DataFrame) -> DataFrame:
+    """``conv_id, turn, known``: the hashes that a message quotes from earlier ones; a message's own are few."""
+    first = found.groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
+    quoted = found.where("level > 0").select("conv_id", "turn", "passage").distinct().join(first, ["conv_id", "passage"])
+    return quoted.where("source < turn").groupBy("conv_id", "turn").agg(F.collect_set("passage").alias("known"))
+
+
 def reply_paths(links: DataFrame, run_dir: str) -> DataFrame:
     """``conv_id, turn, place``: the turns from the start of a reply chain to the message.
 
@@ -153,7 +176,8 @@ def order_by_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> Dat
 
     Returns ``conv_id, place, turn, reply_to, role, content, chat``.  Sorting a
     conversation by ``place`` puts every reply below the message it answers.
-    ``content`` has no quotes; ``chat`` is it in the chat template, with the
+    ``content`` lacks the passages quoted from earlier messages; other lines
+    that look like quotes, such as program output, stay.  ``chat`` is it in the chat template, with the
     role.  A message without a known quote starts a chain.  Null texts are
     empty, a null role is ``user``, and rows with a null conversation or turn
     link to nothing.  Repeated rows stay and share their place.
@@ -164,7 +188,8 @@ def order_by_replies(messages: DataFrame, template: str = "<|%s|>\n%s\n") -> Dat
     quoting = save_table(messages.where(F.regexp_like("text", F.lit(QUOTED_LINE))).select("conv_id").distinct(), f"{run_dir}/quoting")
     found = save_table(hashed_passages(messages.join(broadcast_if_small(quoting), "conv_id", "left_semi")), f"{run_dir}/passages")
     paths = reply_paths(reply_links(found, run_dir), run_dir)
-    return without_quotes(messages).join(paths, ["conv_id", "turn"], "left").select(
+    replies = save_table(paths.join(known_quotes(found), ["conv_id", "turn"], "full"), f"{run_dir}/replies")
+    return without_quotes(messages.join(replies, ["conv_id", "turn"], "left")).select(
         "conv_id", F.coalesce("place", F.array("turn")).alias("place"), "turn", "reply_to", "role", "content",
         F.format_string(template, F.coalesce("role", F.lit("user")), F.col("content")).alias("chat"),
     )
