@@ -298,17 +298,23 @@ def _pairs_between_groups(lists: DataFrame, groups: DataFrame, threshold: Fracti
 def keep_one_per_group(docs: DataFrame, threshold: Fraction = Fraction(8, 10), width: int = 5) -> DataFrame:
     """``docs`` with one document of each group of similar texts: the one with the smallest ``doc_id``.
 
-    Texts without words are similar to nothing and stay.  Of rows that repeat
-    an id one stays.  Rows with a null id cannot be told apart and all stay.
+    Texts without words are similar to nothing and stay.  Where ids are missing
+    or repeat, documents are told apart by id and text, so that different texts
+    under one id are not taken for each other; of rows equal in both one stays.
     """
     run_dir = new_run_dir(docs.sparkSession, "one-per-group")
-    found = save_table(similar_components(docs, threshold, width), f"{run_dir}/components")
-    dropped = save_table(found.where("doc_id <> component_id").select("doc_id").distinct(), f"{run_dir}/dropped")
-    repeated = save_table(found.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").select("doc_id"), f"{run_dir}/repeated")
-    kept = docs.join(broadcast_if_small(dropped), "doc_id", "left_anti")
-    repeated = broadcast_if_small(repeated)
-    single = kept.join(repeated, "doc_id", "left_anti")
-    return single.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    unclear = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    if unclear.isEmpty():
+        return _first_of_groups(docs, "doc_id", threshold, width, run_dir)
+    named = docs.withColumn("_document", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    return _first_of_groups(named, "_document", threshold, width, run_dir).dropDuplicates(["_document"]).select(*docs.columns)
+
+
+def _first_of_groups(docs: DataFrame, id_col: str, threshold: Fraction, width: int, run_dir: str) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of its group."""
+    found = similar_components(docs, threshold, width, id_col)
+    dropped = save_table(found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct(), f"{run_dir}/dropped")
+    return docs.join(broadcast_if_small(dropped), id_col, "left_anti").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from fractions import Fraction
 
 import numpy as np
 
-from heldout.llm.similar_sets import _odd_cells, _parity_sketch, similar_components
+from heldout.llm.similar_sets import _odd_cells, _parity_sketch, keep_one_per_group, similar_components
 
 SPACES = " \t\n\x0b\x0c\r"
 
@@ -94,3 +94,14 @@ def test_odd_rows_extra_columns_and_repeated_ids(spark):
 
 def test_empty_table(spark):
     assert similar_components(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_text_vanishes_where_ids_repeat(spark):
+    a, b = "one two three four five six seven", "red green blue black white brown grey"
+    rows = [(1, a), (2, a), (2, b), (3, b), (None, b), (None, "seen only here once"), (4, ""), (4, ""), (5, None)]
+    kept = keep_one_per_group(spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, size int"))
+    assert kept.columns == ["doc_id", "text", "size"]
+    texts = [r.text for r in kept.collect()]
+    assert sorted(texts, key=str) == sorted([a, b, "seen only here once", "", None], key=str)
+    unique = spark.createDataFrame([(3, a), (2, a), (5, b)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in keep_one_per_group(unique).collect()) == [2, 5]
