@@ -121,7 +121,10 @@ def randomness(token: Column, ratios: list[float]) -> Column:
 
 
 def with_secrets(docs: DataFrame) -> DataFrame:
-    """``doc_id, certain, tokens``: the certain secrets and all other long tokens of every text."""
+    """``doc_id, certain, tokens``: the certain secrets and all other long tokens of every text.
+
+    A null or empty text has none; repeated rows each give a row.
+    """
     text = F.coalesce("text", F.lit(""))
     hinted = F.regexp_like(text, F.lit(HINT))
     rows = docs.select("doc_id", text.alias("text"))
@@ -147,8 +150,11 @@ def training_samples(docs: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
         F.concat_ws("_", word, later), F.concat(word, F.initcap(later)), F.concat_ws("-", later, word), F.concat_ws("/", word, later, word),
         F.upper(F.concat_ws("_", later, word)), F.upper(F.concat(word, later)), F.lower(F.concat(later, word)), long_word, rule,
     )
+    # by the hash alone a few more than wanted pass, so what is sorted does not grow with the corpus
+    chance = 1.2 * per_class / max(docs.count(), 1)
+    likely = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(chance, 1.0) * (1 << 30))
     ordinary = (
-        docs.select("doc_id", joined.alias("tokens")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        docs.where(likely).select("doc_id", joined.alias("tokens")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         .select(F.explode("tokens").alias("token"))
     )
     seed = F.sha2(F.col("id").cast("string"), 256)
@@ -162,8 +168,9 @@ def training_samples(docs: DataFrame, per_class: int = PER_CLASS) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in every document of ``documents``: counts, positions and a digest of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = save_table(with_secrets(docs), f"{new_run_dir(spark, 'secrets')}/spans")
-    ratios = fit_models(training_samples(docs))
+    run_dir = new_run_dir(spark, "secrets")
+    found = save_table(with_secrets(docs), f"{run_dir}/spans")
+    ratios = fit_models(save_table(training_samples(docs), f"{run_dir}/samples"))
     looks_random = lambda s: randomness(s["match"], ratios) > 0
     named = lambda s: F.struct(F.lit("random").alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     added = F.transform(F.filter("tokens", looks_random), named)
