@@ -15,7 +15,7 @@ from collections.abc import Callable
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG_RUN = 50_000
 # the characters with the Unicode property White_Space
-SPACES = re.compile("[\t-\r \x85\xa0  -     　]{%d,}" % LONG_RUN)
+SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 
 def ranks_of_lines(content: bytes) -> dict[bytes, int]:
