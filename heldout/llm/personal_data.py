@@ -20,7 +20,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.llm.text_spans import let, match_spans, overlaps, replace_spans, span_list
+from heldout.llm.text_spans import apart, cut, match_spans, replace_spans, span_list, text_blocks
 from heldout.sources.tables import new_run_dir, read_table, save_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -86,12 +86,29 @@ def certain_spans(text: Column) -> Column:
     return F.concat(*found)
 
 
-def proposed_spans(text: Column, certain: Column) -> Column:
-    """Spans of the loose patterns that ``certain`` leaves open, with the labelers' votes and the features."""
+def loose_spans(text: Column) -> Column:
+    """Matches of the loose patterns with a plausible number of digits, in a field per kind."""
+    plausible = {"email": lambda s: F.lit(True), "phone": lambda s: F.length(_digits(s["match"])).between(8, 15)}
+    return F.struct(*[F.filter(match_spans(text, pattern), plausible[kind]).alias(kind) for kind, pattern in LOOSE.items()])
+
+
+def open_spans(loose: Column, certain: Column) -> dict[str, list[Column]]:
+    """The `loose_spans` that ``certain`` leaves open, as arrays by kind."""
+    # the first four of five dotted pairs look like an address, which never has five
+    dotted = lambda s: F.regexp_like(s["match"], F.lit(DOTTED_PAIRS))
+    numbers = F.filter(certain, lambda c: c["kind"] != "ip")
+    return {
+        "email": [apart(loose["email"], certain)],
+        "phone": [apart(F.filter(loose["phone"], lambda s: ~dotted(s)), certain), apart(F.filter(loose["phone"], dotted), numbers)],
+    }
+
+
+def proposed_spans(text: Column, blocks: Column, left_open: dict[str, list[Column]]) -> Column:
+    """The `open_spans` with the labelers' votes and the features; ``blocks`` are the text's."""
 
     def judge(kind: str):
         def votes(s: Column) -> Column:
-            before = F.substring(text, F.greatest(s["start"] - 30, F.lit(0)) + 1, F.least(s["start"], F.lit(30)))
+            before = cut(text, blocks, F.greatest(s["start"] - 30, F.lit(0)), F.least(s["start"], F.lit(30)))
             like = lambda column, pattern: F.regexp_like(column, F.lit(pattern)).cast("int")
             return F.struct(
                 F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
@@ -106,23 +123,21 @@ def proposed_spans(text: Column, certain: Column) -> Column:
 
         return votes
 
-    plausible = {"email": lambda s: F.lit(True), "phone": lambda s: F.length(_digits(s["match"])).between(8, 15)}
-    # the first four of five dotted pairs look like an address, which never has five
-    others = lambda s: F.filter(certain, lambda c: (c["kind"] != "ip") | ~F.regexp_like(s["match"], F.lit(DOTTED_PAIRS)))
-    fresh = lambda kind: lambda s: plausible[kind](s) & ~overlaps(s, others(s))
-    return F.concat(*[F.transform(F.filter(match_spans(text, pattern), fresh(kind)), judge(kind)) for kind, pattern in LOOSE.items()])
+    return F.concat(*[F.transform(spans, judge(kind)) for kind, arrays in left_open.items() for spans in arrays])
 
 
 def with_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``row, text, certain, proposed`` for every row; ``row`` holds its columns."""
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    # One value, as a filter on proposals would else repeat the search for certain spans for each of them.
-    both = let(certain_spans(F.col("text")), lambda c: F.struct(c.alias("certain"), proposed_spans(F.col("text"), c).alias("proposed")))
-    found = rows.withColumn("found", F.when(F.regexp_like("text", F.lit(TEXT_WITH_DATA)), both))
-    types = found.schema["found"].dataType
-    return found.select(
-        "row", "text", *(F.coalesce(F.col("found")[c], F.array().cast(types[c].dataType)).alias(c) for c in ("certain", "proposed"))
-    )
+    # Columns step by step: Spark plans one deeply nested expression very slowly.
+    searched = F.when(F.regexp_like("text", F.lit(TEXT_WITH_DATA)), F.col("text")).otherwise("")
+    found = rows.withColumn("searched", searched)
+    text = F.col("searched")
+    found = found.withColumns({"certain": certain_spans(text), "loose": loose_spans(text), "blocks": text_blocks(text)})
+    left_open = {f"{kind}_{i}": spans for kind, arrays in open_spans(F.col("loose"), F.col("certain")).items() for i, spans in enumerate(arrays)}
+    found = found.withColumns(left_open)
+    by_kind = {kind: [F.col(c) for c in left_open if c.startswith(kind)] for kind in LOOSE}
+    return found.select("row", "text", "certain", proposed_spans(text, F.col("blocks"), by_kind).alias("proposed"))
 
 
 def labeler_reliability(counts: dict[tuple, int], rounds: int = 50) -> dict[tuple, float]:
@@ -201,13 +216,13 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     do all other columns.
     """
     found = with_spans(docs, text_col)
-    votes = save_table(found.where(F.size("proposed") > 0).select("proposed"), f"{new_run_dir(docs.sparkSession, 'personal-data')}/votes")
+    # Unfiltered: a filter on proposals would repeat the searches for each of them.
+    votes = save_table(found.select("proposed"), f"{new_run_dir(docs.sparkSession, 'personal-data')}/votes")
     weights = fit_classifier(votes)
-    spans = accepted_spans(F.col("certain"), F.col("proposed"), weights)
-    found = found.withColumn("spans", F.when(F.size("certain") + F.size("proposed") > 0, spans))
-    masked = replace_spans(F.col("text"), F.col("spans"), lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-    text = F.when(F.size("spans") > 0, masked).otherwise(F.col("row")[text_col])
-    return found.withColumn("text", text).select(*[F.col("text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    found = found.select("row", "text", accepted_spans(F.col("certain"), F.col("proposed"), weights).alias("spans"))
+    found = replace_spans(found, "text", "spans", lambda s: F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+    text = F.when(F.size("spans") > 0, F.col("text")).otherwise(F.col("row")[text_col])
+    return found.select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

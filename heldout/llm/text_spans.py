@@ -5,10 +5,11 @@ Positions count code points from 0; ends are exclusive.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = 256
+CUT = 4096
 
 
 def let(value: Column, use) -> Column:
@@ -89,9 +90,21 @@ def apart(spans: Column, others: Column) -> Column:
     return let(spans, lambda spans: F.when((F.size(spans) == 0) | (F.size(others) == 0), spans).otherwise(sweep(spans, others)))
 
 
-def overlaps(span: Column, others: Column) -> Column:
-    """Whether ``span`` shares a position with any of ``others``."""
-    return F.exists(others, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+def text_blocks(text: Column) -> Column:
+    """The text in blocks of `CUT` code points, for `cut`."""
+    return F.transform(F.sequence(F.lit(0), (F.length(text) / CUT).cast("int")), lambda i: F.substring(text, i * CUT + 1, F.lit(CUT)))
+
+
+def cut(text: Column, blocks: Column, start: Column, length: Column) -> Column:
+    """``length`` code points from ``start`` on.
+
+    Spark walks through a string from its beginning to find a position.  With
+    very many cuts in one long text, walking through one of its `text_blocks`
+    is much shorter.
+    """
+    block = (start / CUT).cast("int")
+    inside = start % CUT + length <= CUT
+    return F.when(inside, F.substring(F.get(blocks, block), start % CUT + 1, length)).otherwise(F.substring(text, start + 1, length))
 
 
 def span_list(spans: Column) -> Column:
@@ -99,19 +112,19 @@ def span_list(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def replace_spans(text: Column, spans: Column, mask) -> Column:
-    """The text with every span of ``spans`` replaced by ``mask(span)``.
+def replace_spans(rows: DataFrame, text: str, spans: str, mask) -> DataFrame:
+    """``rows`` with every span of the column ``spans`` replaced in ``text`` by ``mask(span)``.
 
-    Of overlapping spans, the first one's mask stands for all they cover.
+    Of overlapping spans, the first one's mask stands for all they cover.  The
+    steps are columns, as Spark plans one deeply nested expression very slowly.
     """
     order = lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"])
-
-    def pieces(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda s: s["end"])
-        piece = lambda span, at: F.when(
-            span["start"] >= at, F.concat(F.substring(text, at + 1, span["start"] - at), mask(span))
-        ).otherwise("")
-        masked = F.array_join(F.zip_with(ordered, running(ends, larger), piece), "")
-        return F.concat(masked, F.substring(text, F.array_max(ends) + 1, F.length(text)))
-
-    return F.when(F.size(spans) == 0, text).otherwise(let(F.array_sort(spans, order), pieces))
+    steps = rows.withColumn("_ordered", F.array_sort(spans, order)).withColumn("_blocks", text_blocks(F.col(text)))
+    steps = steps.withColumn("_ends", F.transform("_ordered", lambda s: s["end"]))
+    steps = steps.withColumn("_covered", running(F.col("_ends"), larger))
+    piece = lambda span, at: F.when(
+        span["start"] >= at, F.concat(cut(F.col(text), F.col("_blocks"), at, span["start"] - at), mask(span))
+    ).otherwise("")
+    masked = F.array_join(F.zip_with("_ordered", "_covered", piece), "")
+    rest = F.substring(F.col(text), F.array_max("_ends") + 1, F.length(text))
+    return steps.withColumn(text, F.when(F.size("_ordered") == 0, F.col(text)).otherwise(F.concat(masked, rest))).select(*rows.columns)

@@ -80,6 +80,6 @@ def test_reliability_follows_the_agreeing_labelers():
 
 
 def test_many_numbers_in_one_text(spark):
-    text = " ".join(f"call {555 if i % 2 else '+1 555'}-{i % 900 + 100}-{i % 9000 + 1000}," for i in range(3000))
+    text = " ".join(f"call {555 if i % 2 else '+1 555'}-{i % 900 + 100}-{i % 9000 + 1000}," for i in range(16000))
     masked = mask_personal_data(spark.createDataFrame([(text,)], "text string")).first().text
-    assert masked == " ".join(["call [PHONE],"] * 3000)
+    assert masked == " ".join(["call [PHONE],"] * 16000)
