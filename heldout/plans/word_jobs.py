@@ -15,11 +15,13 @@ from heldout.operators.interpolation import heldout_frequencies, interpolation_w
 from heldout.operators.model import split_context
 from heldout.operators.phrases import best_next_words, follow
 from heldout.operators.records import assign_folds
+from heldout.operators.smoothing import smoothed_model, word_triples
 from heldout.plans import expected_sql as sql
 from heldout.plans.feed import feed_records, one_delivery
 from heldout.plans.jobs import corpus_records, feed_lines
 from heldout.plans.train import DEFAULT, train_model
 from heldout.sources.tables import new_run_dir, read_table, save_table
+from heldout.sources.text import write_arpa
 
 CORPUS = ("corpus_id",)
 
@@ -59,6 +61,15 @@ def collocation_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pointwise_information(counts, CORPUS)
 
 
+def train_smoothed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A Kneser-Ney model per corpus, which also rates unseen word sequences, written as one ARPA file each."""
+    run = new_run_dir(spark, "train_smoothed_model")
+    triples = save_table(word_triples(corpus_records(spark, tables_dir, CORPUS), CORPUS), f"{run}/triples")
+    model = save_table(smoothed_model(triples, CORPUS, run), f"{run}/model")
+    write_arpa(model, f"{run}/arpa", CORPUS)
+    return model
+
+
 MODEL_ON_FEED = "WITH " + sql.kept_records() + ", " + sql.model_ctes(keys=CORPUS) + """,
 feed_once AS (
   SELECT feed_id, arg_min(corpus_id, received_at) AS corpus_id, arg_min(line, received_at) AS line FROM line_feed GROUP BY feed_id
@@ -99,3 +110,34 @@ best AS (
   WHERE NOT list_contains(seen, s.at)
 )
 SELECT query_id, arg_max(phrase, added) AS phrase, CAST(max(added) AS INTEGER) AS added FROM steps GROUP BY query_id HAVING max(added) > 0"""
+
+
+SMOOTHED_MODEL = "WITH " + sql.kept_records() + """,
+abc AS (
+  SELECT corpus_id, w[1] AS a, w[2] AS b, w[3] AS c, sum(occurrences) AS n
+  FROM (SELECT *, string_split(rtrim(ngram, ' '), ' ') AS w FROM kept WHERE occurrences > 0)
+  WHERE w[1] <> '' AND w[2] <> '' AND w[3] <> '' GROUP BY ALL
+), ab AS (SELECT corpus_id, a, b, sum(n) AS n, count(*) AS t FROM abc GROUP BY ALL),
+bc AS (SELECT corpus_id, b, c, count(*) AS m FROM abc GROUP BY ALL),
+mid AS (SELECT corpus_id, b, sum(m) AS m, count(*) AS u FROM bc GROUP BY ALL),
+size AS (SELECT corpus_id, count(*) AS pairs FROM bc GROUP BY ALL),
+tokens AS (
+  SELECT corpus_id, a AS w FROM abc UNION SELECT corpus_id, b FROM abc UNION SELECT corpus_id, c FROM abc
+), p1 AS (
+  SELECT t.corpus_id, w, (SELECT count(*) FROM bc WHERE bc.corpus_id = t.corpus_id AND bc.c = t.w) / CAST(pairs AS DOUBLE) AS p
+  FROM tokens t JOIN size USING (corpus_id)
+), pairs AS (
+  SELECT corpus_id, a AS x, b AS y FROM ab UNION SELECT corpus_id, b, c FROM bc
+), p2 AS (
+  SELECT q.corpus_id, x, y,
+         CASE WHEN mid.m > 0 THEN (greatest(coalesce(bc.m, 0) - 0.75, 0) + 0.75 * mid.u * p1.p) / mid.m ELSE p1.p END AS p
+  FROM pairs q JOIN p1 ON p1.corpus_id = q.corpus_id AND p1.w = y
+  LEFT JOIN mid ON mid.corpus_id = q.corpus_id AND mid.b = x
+  LEFT JOIN bc ON bc.corpus_id = q.corpus_id AND bc.b = x AND bc.c = y
+)
+SELECT corpus_id, 3 AS size, a || ' ' || b || ' ' || c AS ngram, (abc.n - 0.75 + 0.75 * t * p) / ab.n AS probability, NULL AS backoff
+FROM abc JOIN ab USING (corpus_id, a, b) JOIN p2 ON p2.corpus_id = abc.corpus_id AND x = b AND y = c
+UNION ALL
+SELECT p2.corpus_id, 2, x || ' ' || y, p, coalesce(0.75 * t / n, 1) FROM p2 LEFT JOIN ab ON ab.corpus_id = p2.corpus_id AND a = x AND b = y
+UNION ALL
+SELECT p1.corpus_id, 1, w, p, coalesce(0.75 * u / m, 1) FROM p1 LEFT JOIN mid ON mid.corpus_id = p1.corpus_id AND b = w"""

@@ -19,6 +19,7 @@ CASES = [
     (W.evaluate_model_on_feed, W.MODEL_ON_FEED),
     (W.collocation_strength, W.COLLOCATIONS),
     (W.generate_phrases, W.PHRASES),
+    (W.train_smoothed_model, W.SMOOTHED_MODEL),
 ]
 
 
