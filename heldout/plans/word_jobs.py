@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from heldout.operators import shifts
 from heldout.operators.collocations import next_word_counts, pointwise_information
 from heldout.operators.evaluation import cross_entropy
 from heldout.operators.interpolation import heldout_frequencies, interpolation_weights, triple_counts
@@ -70,6 +71,13 @@ def train_smoothed_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model
 
 
+def usage_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each phrase, the year from which its share of its corpus rose or fell most clearly."""
+    spans = read_table(spark, tables_dir, "corpora").select("corpus_id", "first_year", "last_year")
+    counts = shifts.yearly_counts(corpus_records(spark, tables_dir, CORPUS), spans)
+    return shifts.usage_shifts(save_table(counts, f"{new_run_dir(spark, 'usage_shifts')}/counts"))
+
+
 MODEL_ON_FEED = "WITH " + sql.kept_records() + ", " + sql.model_ctes(keys=CORPUS) + """,
 feed_once AS (
   SELECT feed_id, arg_min(corpus_id, received_at) AS corpus_id, arg_min(line, received_at) AS line FROM line_feed GROUP BY feed_id
@@ -141,3 +149,25 @@ UNION ALL
 SELECT p2.corpus_id, 2, x || ' ' || y, p, coalesce(0.75 * t / n, 1) FROM p2 LEFT JOIN ab ON ab.corpus_id = p2.corpus_id AND a = x AND b = y
 UNION ALL
 SELECT p1.corpus_id, 1, w, p, coalesce(0.75 * u / m, 1) FROM p1 LEFT JOIN mid ON mid.corpus_id = p1.corpus_id AND b = w"""
+
+
+USAGE_SHIFTS = """WITH units AS (SELECT corpus_id, string_split(line, chr(9))[2] AS unit, string_split(line, chr(9))[1] AS ngram,
+                 CAST(string_split(line, chr(9))[3] AS BIGINT) AS n
+          FROM ngram_lines WHERE len(string_split(rtrim(string_split(line, chr(9))[1], ' '), ' ')) >= 3),
+yearly AS (
+  SELECT corpus_id, ngram, CAST(unit AS INTEGER) AS year, sum(n) AS n FROM units JOIN corpora USING (corpus_id)
+  WHERE n > 0 AND regexp_full_match(unit, '[0-9]{1,4}') AND TRY_CAST(unit AS INTEGER) BETWEEN first_year AND last_year GROUP BY ALL
+), totals AS (
+  SELECT corpus_id, year, sum(sum(n)) OVER (PARTITION BY corpus_id ORDER BY year) - sum(n) AS t1, sum(sum(n)) OVER (PARTITION BY corpus_id) AS t
+  FROM yearly GROUP BY corpus_id, year
+), splits AS (
+  SELECT y.corpus_id, ngram, c.year, CAST(coalesce(sum(n) FILTER (WHERE y.year < c.year), 0) AS DOUBLE) AS k1, CAST(sum(n) AS DOUBLE) AS k,
+         CAST(t1 AS DOUBLE) AS t1, CAST(t AS DOUBLE) AS t
+  FROM yearly y JOIN totals c ON c.corpus_id = y.corpus_id AND c.t1 > 0 GROUP BY y.corpus_id, ngram, c.year, t1, t
+), scored AS (
+  SELECT *, 2 * (CASE WHEN k1 > 0 THEN k1 * ln(k1 / k * (t / t1)) ELSE 0 END
+                 + CASE WHEN k > k1 THEN (k - k1) * ln((k - k1) / k * (t / (t - t1))) ELSE 0 END) AS score
+  FROM splits
+), near AS (SELECT *, max(score) OVER (PARTITION BY corpus_id, ngram) AS best FROM scored)
+SELECT corpus_id, ngram, year AS shift_year, k1 / t1 AS share_before, (k - k1) / (t - t1) AS share_after, score
+FROM near WHERE score >= best - 1e-9 * abs(best) QUALIFY row_number() OVER (PARTITION BY corpus_id, ngram ORDER BY year) = 1"""

@@ -20,6 +20,7 @@ CASES = [
     (W.collocation_strength, W.COLLOCATIONS),
     (W.generate_phrases, W.PHRASES),
     (W.train_smoothed_model, W.SMOOTHED_MODEL),
+    (W.usage_shifts, W.USAGE_SHIFTS),
 ]
 
 
