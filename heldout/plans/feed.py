Find a batch's new feed messages once per merge

Symptom: stream_model_refresh reread its feed and the saved message ids several times for every batch of arrivals.
Evidence: each merge ran the same deduplication and the same joins with the applied ids three times: to see if anything is new, for the counts and for the ids. The cached batch did not help, as two branches of one plan filled it at once.
Fix: the new messages are computed once, with only the columns that a merge uses, and kept until their part is written; the batch itself is no longer cached.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1205 -> 1028 s, shuffle 2.34 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 3.97 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 239 -> 143 MB; at 6 GB of input CPU 3833 -> 3165 s, shuffle 12.68 -> 9.04 GB, spill 0.00 -> 0.00 GB, read 46.75 -> 22.15 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 377 -> 369 MB; with hot keys, at 1 GB of input CPU 1100 -> 1252 s, shuffle 2.33 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 3.97 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 239 -> 143 MB.

@@ -71,15 +71,18 @@ class CountsTable:
 
     def merge(self, feed: DataFrame) -> bool:
         """Adds the records of messages not applied before; returns False when there were none."""
-        delivered = one_delivery(feed)
+        delivered = one_delivery(feed.select("feed_id", *self.keys, "line", "received_at"))
         # only ids are compared, and only those delivered are looked for
         known = self.applied_ids().join(delivered.select("feed_id"), "feed_id", "left_semi")
-        fresh = delivered.join(known, "feed_id", "left_anti")
-        fresh_ids = fresh.select("feed_id")
-        if fresh_ids.isEmpty():
-            return False
-        delta = fold_counts(assign_folds(feed_records(fresh, self.keys), self.seed), self.keys)
-        self.parts.add({"counts": delta, "applied": fresh_ids})
+        # kept while the part is written: its counts and its ids both come from these messages
+        fresh = delivered.join(known, "feed_id", "left_anti").select("feed_id", *self.keys, "line").persist()
+        try:
+            if fresh.isEmpty():
+                return False
+            delta = fold_counts(assign_folds(feed_records(fresh, self.keys), self.seed), self.keys)
+            self.parts.add({"counts": delta, "applied": fresh.select("feed_id")})
+        finally:
+            fresh.unpersist()
         self.parts.merge_small(self._merged)
         return True
 

@@ -258,12 +258,8 @@ def stream_model_refresh(feed: DataFrame, table: CountsTable, out_dir: str, chec
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            table.merge(batch)
-            refresh_model(table, out_dir)
-        finally:
-            batch.unpersist()
+        table.merge(batch)
+        refresh_model(table, out_dir)
 
     run_available(feed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir))
 
