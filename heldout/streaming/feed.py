Add the counts up once per model refresh

Symptom: stream_model_refresh read and summed all parts of the counts table twice for every model it wrote.
Evidence: the bucket statistics and the model's join each ran the scan, the shuffle and the sum of all counts again.
Fix: the summed counts are kept on local disk while both use them, and dropped once the model is saved.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1205 -> 1028 s, shuffle 2.34 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 8.48 -> 3.97 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 239 -> 143 MB; at 6 GB of input CPU 3833 -> 3165 s, shuffle 12.68 -> 9.04 GB, spill 0.00 -> 0.00 GB, read 46.75 -> 22.15 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 377 -> 369 MB; with hot keys, at 1 GB of input CPU 1100 -> 1252 s, shuffle 2.33 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 3.97 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 239 -> 143 MB.

@@ -25,6 +25,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,8 +243,13 @@ def refresh_model(table: CountsTable, out_dir: str, write_text: bool = True) ->
     if done is not None:
         return done
     attempt = f"{folder}/{uuid.uuid4().hex[:12]}"
-    stats = statistics_from_counts(table.counts(), attempt, table.keys)
-    model = save_table(split_context(deleted_estimate(stats, keys=table.keys)), f"{attempt}/model")
+    # Added up once for the buckets and the model.  The table can be large, so it waits on disk, not in memory.
+    counts = table.counts().persist(StorageLevel.DISK_ONLY)
+    try:
+        stats = statistics_from_counts(counts, attempt, table.keys)
+        model = save_table(split_context(deleted_estimate(stats, keys=table.keys)), f"{attempt}/model")
+    finally:
+        counts.unpersist()
     if write_text:
         write_model_text(sort_model(model.drop("context", "word"), table.keys), f"{attempt}/text", table.keys)
     spark.createDataFrame([], "done string").write.parquet(f"{attempt}/done")

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from heldout.operators.counts import fold_counts
 from heldout.operators.model import sort_model
 from heldout.operators.records import assign_folds, parse_records
@@ -40,6 +42,22 @@ def test_refreshed_model_equals_training_on_the_union(spark, scratch):
     assert got == want
 
 
+def test_a_refresh_adds_the_counts_up_once(spark, scratch, monkeypatch):
+    table = CountsTable(spark, os.path.join(scratch, "counts"))
+    table.create(fold_counts(assign_folds(parse_records(base_lines(spark)))))
+    table.merge(spark.createDataFrame(FEEDS[0], FEED_SCHEMA))
+    added_up, read = table.counts(), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def seen(ngram):
+        read.add(1)
+        return True
+
+    monkeypatch.setattr(table, "counts", lambda: added_up.where(seen("ngram")))
+    S.refresh_model(table, scratch)
+    assert read.value == table.parts.read("counts").count()
+
+
 def test_answers_use_the_latest_per_corpus_model(spark, scratch):
     table = CountsTable(spark, os.path.join(scratch, "counts"), keys=("corpus_id",))
     base = parse_records(base_lines(spark), carry=("corpus_id",))
